@@ -69,8 +69,9 @@ def file_profile(files: DataFrame) -> DataFrame:
     """
     content = F.col("content")
     lines = file_lines(content)
-    newline_count = (F.length(content.cast("string"))
-                     - F.length(F.regexp_replace(content.cast("string"), "\n", "")))
+    # ISO-8859-1 maps every byte to one character, so this counts newline bytes.
+    bytes_text = F.decode(content, "ISO-8859-1")
+    newline_count = F.length(bytes_text) - F.length(F.regexp_replace(bytes_text, "\n", ""))
     widest = F.coalesce(F.array_max(F.transform(lines, line_fields)), F.lit(0))
     kind = file_kind(F.col("path"))
     return files.select(
