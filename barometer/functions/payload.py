@@ -22,6 +22,8 @@ from barometer.schemas import READING
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # A text measure holding a decimal number, such as "25.5" or "-3".
 DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+# White space JSON allows around a document.
+JSON_BLANKS = " \t\n\r"
 
 
 def decode_text(value: Column) -> Column:
@@ -30,58 +32,115 @@ def decode_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+# Payload fields read by the live path, typed exactly as JSON values.
+PAYLOAD_SCHEMA = ("CityName VARIANT, Temperature VARIANT, Humidity VARIANT, "
+                  "CreationTime VARIANT, CreationDate VARIANT, _corrupt STRING")
+# Standard JSON only: no single-quoted strings, no NaN or Infinity; a text
+# that does not parse lands in _corrupt.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+               "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+
+
+def strict_payload(text: Column) -> Column:
+    """The payload fields of a standard JSON object, one struct of variants.
+
+    One streaming pass of the JSON parser per message; only the fields the
+    live path reads are materialised.
+    """
+    return F.from_json(text, PAYLOAD_SCHEMA, STRICT_JSON)
+
+
+def closes_object(text: Column) -> Column:
+    """True when the text's last non-blank character is '}'."""
+    return F.rtrim(text, F.lit(JSON_BLANKS)).endswith("}")
+
+
+def payload_is_object(text: Column, payload: Column) -> Column:
+    """True when ``text`` is a standard JSON object, whole, and ``payload`` its fields."""
+    return (opens_object(text) & closes_object(text) & payload.isNotNull()
+            & payload["_corrupt"].isNull())
+
+
+def is_json(text: Column) -> Column:
+    """True when ``text`` is one standard JSON document of any kind."""
+    return F.try_parse_json(text).isNotNull() & (~opens_object(text) | closes_object(text))
+
+
+def opens_object(text: Column) -> Column:
+    """True when the text's first non-blank character is '{'."""
+    return F.ltrim(text, F.lit(JSON_BLANKS)).startswith("{")
+
+
 def strict_document(text: Column) -> Column:
     """Variant of a standard JSON document, null when the text is not one.
 
     Besides the parser's own checks, an object must end at its closing brace
     so that trailing text is not silently ignored.
     """
-    doc = F.try_parse_json(text)
-    opens_object = F.regexp_like(text, F.lit(r"^\s*\{"))
-    closes_object = F.regexp_like(text, F.lit(r"\}\s*$"))
-    return F.when(~opens_object | closes_object, doc)
+    closes = F.rtrim(text, F.lit(JSON_BLANKS)).endswith("}")
+    return F.when(~opens_object(text) | closes, F.try_parse_json(text))
+
+
+def kind_of(value: Column) -> Column:
+    """JSON type name of a variant: STRING, BIGINT, DECIMAL(p,s), DOUBLE, VOID, OBJECT<...>, ..."""
+    return F.schema_of_variant(value)
 
 
 def json_kind(doc: Column) -> Column:
     """Top-level JSON kind of a variant: OBJECT, ARRAY, VOID (null), STRING, BIGINT, ..."""
-    return F.regexp_extract(F.schema_of_variant(doc), r"^([A-Z]+)", 1)
+    return F.regexp_extract(kind_of(doc), r"^([A-Z]+)", 1)
 
 
-def field_type(doc: Column, name: str) -> Column:
-    """JSON type of a top-level field; null when the field is absent, VOID for JSON null."""
-    return F.regexp_extract(
-        F.schema_of_variant(F.try_variant_get(doc, f"$.{name}", "variant")), r"^([A-Z]+)", 1
-    )
+def is_number_kind(kind: Column) -> Column:
+    return kind.isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
 
 
-def _is_number(kind: Column) -> Column:
-    return kind.isin(*INTEGER_TYPES, "DECIMAL", "DOUBLE", "FLOAT")
+def field_type(doc: Column, name: str) -> Column:
+    """JSON type of a field (a dotted path); null when absent, VOID for JSON null."""
+    return F.regexp_extract(kind_of(F.try_variant_get(doc, f"$.{name}", "variant")), r"^([A-Z]+)", 1)
 
 
 def field_string(doc: Column, name: str) -> Column:
     """A field's value when it is a JSON string, else null."""
-    return F.when(field_type(doc, name) == "STRING", F.try_variant_get(doc, f"$.{name}", "string"))
+    return as_string(F.try_variant_get(doc, f"$.{name}", "variant"))
 
 
 def field_number(doc: Column, name: str) -> Column:
     """A field's value as double when it is a JSON number, else null."""
-    return F.when(_is_number(field_type(doc, name)), F.try_variant_get(doc, f"$.{name}", "double"))
+    return as_number(F.try_variant_get(doc, f"$.{name}", "variant"))
 
 
-def field_integer(doc: Column, name: str) -> Column:
-    """A field's value as int when it is a JSON integer within int range, else null."""
-    return F.when(field_type(doc, name).isin(*INTEGER_TYPES),
-                  F.try_variant_get(doc, f"$.{name}", "int"))
+def as_string(value: Column, kind: Column | None = None) -> Column:
+    """A variant's value when it is a JSON string, else null."""
+    kind = kind_of(value) if kind is None else kind
+    return F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def number_or_numeric_string(doc: Column, name: str) -> Column:
+def as_number(value: Column, kind: Column | None = None) -> Column:
+    """A variant's value as double when it is a JSON number, else null."""
+    kind = kind_of(value) if kind is None else kind
+    return F.when(is_number_kind(kind), F.try_variant_get(value, "$", "double"))
+
+
+def as_integer(value: Column, kind: Column | None = None) -> Column:
+    """A variant's value as int when it is a JSON integer within int range, else null."""
+    kind = kind_of(value) if kind is None else kind
+    return F.when(kind.isin(*INTEGER_TYPES), F.try_variant_get(value, "$", "int"))
+
+
+def as_measure(value: Column, kind: Column | None = None) -> Column:
     """A measure as double: JSON numbers, and strings holding a decimal number."""
-    kind = field_type(doc, name)
-    text = F.try_variant_get(doc, f"$.{name}", "string")
-    return (F.when(_is_number(kind), F.try_variant_get(doc, f"$.{name}", "double"))
+    kind = kind_of(value) if kind is None else kind
+    text = F.try_variant_get(value, "$", "string")
+    return (F.when(is_number_kind(kind), F.try_variant_get(value, "$", "double"))
             .when((kind == "STRING") & text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("double")))
 
 
+def number_or_numeric_string(doc: Column, name: str) -> Column:
+    """A field's measure as double: JSON numbers, and strings holding a decimal number."""
+    return as_measure(F.try_variant_get(doc, f"$.{name}", "variant"))
+
+
 def live_time(doc: Column) -> Column:
     """CreationTime as the live board shows it: the string field, else ''."""
     return F.coalesce(field_string(doc, "CreationTime"), F.lit(""))
@@ -97,22 +156,22 @@ def live_date(doc: Column) -> Column:
     return F.when(supplied != "", supplied).otherwise(F.substring(live_time(doc), 1, 10))
 
 
-def archive_reading(text: Column, doc: Column) -> Column:
+def archive_reading(text: Column, payload: Column) -> Column:
     """The typed reading the archive job writes for one message.
 
-    ``text`` is the decoded value, ``doc`` its strict variant.  Standard JSON
-    objects are typed exactly from the variant; texts only the lenient parser
-    accepts (single quotes, bare NaN) go through ``from_json``.  Anything that
-    is not a JSON object gives a struct of nulls.
+    ``text`` is the decoded value, ``payload`` its ``strict_payload``.
+    Standard JSON objects are typed exactly from the payload's variants;
+    texts only the lenient parser accepts (single quotes, bare NaN) go
+    through ``from_json``.  Anything that is not a JSON object gives nulls.
     """
     strict = F.struct(
-        field_string(doc, "CityName").alias("CityName"),
-        field_number(doc, "Temperature").alias("Temperature"),
-        field_integer(doc, "Humidity").alias("Humidity"),
-        field_string(doc, "CreationTime").alias("CreationTime"),
+        as_string(payload["CityName"]).alias("CityName"),
+        as_number(payload["Temperature"]).alias("Temperature"),
+        as_integer(payload["Humidity"]).alias("Humidity"),
+        as_string(payload["CreationTime"]).alias("CreationTime"),
     )
     lenient = F.from_json(text, READING)
     empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in READING.fields])
-    return (F.when(json_kind(doc) == "OBJECT", strict)
-            .when(doc.isNull() & F.regexp_like(text, F.lit(r"^\s*\{")), lenient)
+    return (F.when(payload_is_object(text, payload), strict)
+            .when(opens_object(text), lenient)
             .otherwise(empty))

@@ -45,7 +45,7 @@ def classify_message_values(spark: SparkSession, folder: str) -> DataFrame:
     d = decoded(topic(spark, folder), topic=None)
     out = d.select(
         "topic", "partition", "offset",
-        value_kind(F.col("text"), F.col("doc"), F.col("value")).alias("kind"),
+        value_kind(F.col("text"), F.col("payload"), F.col("value")).alias("kind"),
         F.length("value").cast("int").alias("value_bytes"),
     )
     return out.dropDuplicates(["topic", "partition", "offset"])
@@ -311,7 +311,7 @@ def messages_per_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: messages, offset and time ranges, and how many the live path accepts."""
     m = topic(spark, folder).select("topic", "partition", "offset", "timestamp", "value")
     d = decoded(m, topic=None).select("topic", "partition", "offset", "timestamp",
-                                      F.coalesce(is_accepted(F.col("doc")), F.lit(False)).alias("ok"))
+                                      F.coalesce(is_accepted(F.col("text"), F.col("payload")), F.lit(False)).alias("ok"))
     d = d.dropDuplicates(["topic", "partition", "offset"])
     return d.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),

@@ -11,10 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barometer import presets
-from barometer.functions.clock import event_time
-from barometer.functions.payload import field_string
 from barometer.operators.latest import latest_by
-from barometer.operators.messages import ARRIVAL, MESSAGE_ID, READING_FIELDS, decoded, is_accepted, value_kind
+from barometer.operators.messages import (
+    ARRIVAL,
+    MESSAGE_ID,
+    READING_FIELDS,
+    decoded,
+    keep_accepted,
+    value_kind,
+    with_fields,
+)
 from barometer.streaming.versioned import VersionedTables
 
 
@@ -23,8 +29,7 @@ def accepted_stream(envelopes: DataFrame, fields: list[str], topic: str = preset
     """Accepted readings of a stream, copies of one message removed with streaming state."""
     if dedupe:
         envelopes = envelopes.dropDuplicates(list(MESSAGE_ID))
-    d = decoded(envelopes, topic).where(is_accepted(F.col("doc")))
-    return d.select(*ARRIVAL, *[READING_FIELDS[f](F.col("doc")).alias(f) for f in fields])
+    return keep_accepted(with_fields(decoded(envelopes, topic)), ARRIVAL, fields)
 
 
 def city_counts(envelopes: DataFrame) -> DataFrame:
@@ -61,8 +66,7 @@ def upsert_latest_by_event_time(tables: VersionedTables, name: str = "latest"):
     late reading never replaces a newer one.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        d = decoded(batch, presets.TOPIC).where(is_accepted(F.col("doc")))
-        rows = d.select(*ARRIVAL, *[READING_FIELDS[f](F.col("doc")).alias(f) for f in UPSERT_FIELDS])
+        rows = keep_accepted(with_fields(decoded(batch, presets.TOPIC)), ARRIVAL, UPSERT_FIELDS)
         rows = rows.where(F.col("event_ts").isNotNull())
         prev = tables.last_committed(before=batch_id)
         if prev is not None:
@@ -103,15 +107,15 @@ def quarantine_writer(folder: str, topic: str = presets.TOPIC):
     rewrites rather than duplicates.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        d = decoded(batch, topic)
-        doc = F.col("doc")
-        kind = value_kind(F.col("text"), doc, F.col("value"))
-        bad_time = event_time(field_string(doc, "CreationTime")).isNull()
+        d = with_fields(decoded(batch, topic))
+        kind = value_kind(F.col("text"), F.col("payload"), F.col("value"))
+        bad_time = READING_FIELDS["event_ts"]().isNull()
         reason = F.when(kind != "reading", kind).when(bad_time, F.lit("bad_time"))
-        checked = d.withColumn("reason", reason).persist()
-        (checked.where(F.col("reason").isNull())
-         .select(*MESSAGE_ID, *[READING_FIELDS[f](doc).alias(f)
-                                for f in ["CityName", "Temperature", "Humidity", "CreationTime", "event_ts"]])
+        fields = ["CityName", "Temperature", "Humidity", "CreationTime", "event_ts"]
+        # Only the narrow checked projection is cached, not the decoded payloads.
+        checked = d.select(*MESSAGE_ID, "value", reason.alias("reason"),
+                           *[READING_FIELDS[f]().alias(f) for f in fields]).persist()
+        (checked.where(F.col("reason").isNull()).select(*MESSAGE_ID, *fields)
          .write.mode("overwrite").parquet(f"{folder}/readings/batch={batch_id}"))
         (checked.where(F.col("reason").isNotNull()).select(*MESSAGE_ID, "reason", "value")
          .write.mode("overwrite").parquet(f"{folder}/quarantine/batch={batch_id}"))

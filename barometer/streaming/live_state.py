@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 
 from barometer import presets
 from barometer.functions.clock import local_text
-from barometer.functions.payload import json_kind
+from barometer.functions.payload import is_json, opens_object
 from barometer.operators.latest import latest_by, top_n_by
-from barometer.operators.messages import ARRIVAL, MESSAGE_ID, READING_FIELDS, decoded, is_accepted
+from barometer.operators.messages import ARRIVAL, MESSAGE_ID, decoded, is_accepted, keep_accepted, with_fields
 from barometer.streaming.versioned import VersionedTables
 
 LIVE_FIELDS = ["CityName", "Temperature", "Humidity", "CreationTime", "CreationDate"]
@@ -55,23 +55,22 @@ STATUS = T.StructType([
 
 def live_rows(batch: DataFrame, topic: str = presets.TOPIC) -> DataFrame:
     """Accepted messages of a batch as live rows with their arrival columns."""
-    d = decoded(batch, topic).where(is_accepted(F.col("doc")))
-    return d.select(*[READING_FIELDS[f](F.col("doc")).alias(f) for f in LIVE_FIELDS], *ARRIVAL)
+    return keep_accepted(with_fields(decoded(batch, topic)), ARRIVAL, LIVE_FIELDS)
 
 
 def batch_status(batch: DataFrame, topic: str = presets.TOPIC) -> DataFrame:
     """One row of counts for a batch of envelopes of ``topic``."""
     d = decoded(batch, topic)
-    doc = F.col("doc")
-    ok = F.coalesce(is_accepted(doc), F.lit(False))
-    bad = doc.isNull()
+    text = F.col("text")
+    ok = F.coalesce(is_accepted(text, F.col("payload")), F.lit(False))
+    bad = ~F.coalesce(ok | is_json(text), F.lit(False))
     arrival = F.struct(*[F.col(c) for c in ARRIVAL])
     return d.agg(
         F.count(F.when(ok, 1)).alias("messages_seen"),
         F.max(F.when(ok, F.col("timestamp"))).alias("last_received_at"),
         F.count(F.when(~ok, 1)).alias("rejected"),
         F.count(F.when(bad, 1)).alias("undecodable"),
-        F.count(F.when(~bad & (json_kind(doc) != "OBJECT"), 1)).alias("non_object"),
+        F.count(F.when(~bad & ~opens_object(text), 1)).alias("non_object"),
         F.max(F.when(bad, arrival)).alias("last_undecodable"),
     )
 

@@ -12,7 +12,7 @@ from barometer.functions import (
     local_to_utc,
     nonexistent_local_time,
 )
-from barometer.operators.messages import READING_FIELDS, decoded, is_accepted, value_kind
+from barometer.operators.messages import READING_FIELDS, decoded, is_accepted, value_kind, with_fields
 
 
 def test_canonical_city_rules(spark):
@@ -87,9 +87,9 @@ ODD_VALUES = [
 def test_value_kinds(spark):
     df = spark.createDataFrame([(v, "weather_obs") for v, _ in ODD_VALUES], "value binary, topic string")
     d = decoded(df)
-    got = [r[0] for r in d.select(value_kind(F.col("text"), F.col("doc"), F.col("value"))).collect()]
+    got = [r[0] for r in d.select(value_kind(F.col("text"), F.col("payload"), F.col("value"))).collect()]
     assert got == [k for _, k in ODD_VALUES]
-    acc = [r[0] for r in d.select(F.coalesce(is_accepted(F.col("doc")), F.lit(False))).collect()]
+    acc = [r[0] for r in d.select(F.coalesce(is_accepted(F.col("text"), F.col("payload")), F.lit(False))).collect()]
     assert acc == [k == "reading" for _, k in ODD_VALUES]
 
 
@@ -99,8 +99,8 @@ def test_live_measures_accept_numeric_strings(spark):
             b'{"CityName":"A","Temperature":null,"Humidity":true}',
             b'{"CityName":"A","Temperature":-3,"Humidity":"60"}']
     df = spark.createDataFrame([(v, "weather_obs") for v in vals], "value binary, topic string")
-    d = decoded(df)
-    got = d.select(READING_FIELDS["Temperature"](F.col("doc")), READING_FIELDS["Humidity"](F.col("doc"))).collect()
+    d = with_fields(decoded(df))
+    got = d.select(READING_FIELDS["Temperature"](), READING_FIELDS["Humidity"]()).collect()
     assert [tuple(r) for r in got] == [(25.5, 50.5), (None, None), (None, None), (-3.0, 60.0)]
 
 
@@ -110,7 +110,7 @@ def test_live_time_and_date_defaults(spark):
             b'{"CityName":"A","CreationTime":"2024-01-15 13:00:00","CreationDate":"2024-01-14"}',
             b'{"CityName":"A","CreationTime":5,"CreationDate":""}']
     df = spark.createDataFrame([(v, "weather_obs") for v in vals], "value binary, topic string")
-    d = decoded(df)
-    got = d.select(READING_FIELDS["CreationTime"](F.col("doc")), READING_FIELDS["CreationDate"](F.col("doc"))).collect()
+    d = with_fields(decoded(df))
+    got = d.select(READING_FIELDS["CreationTime"](), READING_FIELDS["CreationDate"]()).collect()
     assert [tuple(r) for r in got] == [("2024-02-30 10:00:00", "2024-02-30"), ("", ""),
                                        ("2024-01-15 13:00:00", "2024-01-14"), ("", "")]
