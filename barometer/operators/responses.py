@@ -17,11 +17,13 @@ def body_document(body: Column) -> Column:
 
 def is_complete(doc: Column) -> Column:
     """A string ``name`` and an object ``main`` holding keys ``temp`` and ``humidity``."""
-    return ((json_kind(doc) == "OBJECT")
-            & (field_type(doc, "name") == "STRING")
-            & (field_type(doc, "main") == "OBJECT")
-            & field_type(doc, "main.temp").isNotNull()
-            & field_type(doc, "main.humidity").isNotNull())
+    complete = ((json_kind(doc) == "OBJECT")
+                & (field_type(doc, "name") == "STRING")
+                & (field_type(doc, "main") == "OBJECT")
+                & field_type(doc, "main.temp").isNotNull()
+                & field_type(doc, "main.humidity").isNotNull())
+    # An absent field types as null; the test must still be false, not null.
+    return F.coalesce(complete, F.lit(False))
 
 
 def outcome(status: Column, doc: Column) -> Column:
