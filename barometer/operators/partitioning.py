@@ -1,0 +1,17 @@
+"""Partition sizing of scans."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    Decoding is CPU-bound per row.  A table stored as a few large row groups
+    arrives in fewer splits than the session has cores, so it is spread
+    round-robin first; a scan that is already split finely (any large
+    table) is left alone and costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

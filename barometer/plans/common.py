@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barometer import schemas
+from barometer.operators.partitioning import spread
 from barometer.session import pin_utc
 from barometer.sources.tables import read_refreshes, read_responses, read_table, read_topic
-from barometer import schemas
 
 
 def topic(spark: SparkSession, folder: str) -> DataFrame:
     pin_utc(spark)
-    return read_topic(spark, folder)
+    return spread(read_topic(spark, folder))
 
 
 def responses(spark: SparkSession, folder: str) -> DataFrame:
     pin_utc(spark)
-    return read_responses(spark, folder)
+    return spread(read_responses(spark, folder))
 
 
 def refreshes(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,4 +28,4 @@ def refreshes(spark: SparkSession, folder: str) -> DataFrame:
 def archive_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The archive folder's binary listing, as captured in the ``archive_files`` table."""
     pin_utc(spark)
-    return read_table(spark, folder, "archive_files", schemas.FILE_LISTING)
+    return spread(read_table(spark, folder, "archive_files", schemas.FILE_LISTING))

@@ -23,7 +23,16 @@ from barometer import presets
 from barometer.functions.clock import local_text
 from barometer.functions.payload import is_json, opens_object
 from barometer.operators.latest import latest_by, top_n_by
-from barometer.operators.messages import ARRIVAL, MESSAGE_ID, decoded, is_accepted, keep_accepted, with_fields
+from barometer.operators.messages import (
+    ARRIVAL,
+    MESSAGE_ID,
+    READING_FIELDS,
+    accepted_flag,
+    decoded,
+    keep_accepted,
+    with_fields,
+)
+from barometer.operators.partitioning import spread
 from barometer.streaming.versioned import VersionedTables
 
 LIVE_FIELDS = ["CityName", "Temperature", "Humidity", "CreationTime", "CreationDate"]
@@ -53,24 +62,36 @@ STATUS = T.StructType([
 ])
 
 
+def decode_batch(batch: DataFrame, topic: str = presets.TOPIC) -> DataFrame:
+    """Every message of ``topic`` in a batch, decoded once: arrival, flags and live fields.
+
+    ``ok`` marks accepted messages; ``bad`` undecodable ones (null, invalid
+    UTF-8 or not standard JSON); ``non_object`` JSON that is not an object.
+    """
+    d = with_fields(decoded(batch, topic))
+    text = F.col("text")
+    ok = F.coalesce(accepted_flag(), F.lit(False))
+    bad = ~F.coalesce(ok | is_json(text), F.lit(False))
+    return d.select(*ARRIVAL, ok.alias("ok"), bad.alias("bad"),
+                    (~bad & ~opens_object(text)).alias("non_object"),
+                    *[READING_FIELDS[f]().alias(f) for f in LIVE_FIELDS])
+
+
 def live_rows(batch: DataFrame, topic: str = presets.TOPIC) -> DataFrame:
     """Accepted messages of a batch as live rows with their arrival columns."""
     return keep_accepted(with_fields(decoded(batch, topic)), ARRIVAL, LIVE_FIELDS)
 
 
-def batch_status(batch: DataFrame, topic: str = presets.TOPIC) -> DataFrame:
-    """One row of counts for a batch of envelopes of ``topic``."""
-    d = decoded(batch, topic)
-    text = F.col("text")
-    ok = F.coalesce(is_accepted(text, F.col("payload")), F.lit(False))
-    bad = ~F.coalesce(ok | is_json(text), F.lit(False))
+def batch_status(checked: DataFrame) -> DataFrame:
+    """One row of counts over a ``decode_batch`` frame."""
+    ok, bad = F.col("ok"), F.col("bad")
     arrival = F.struct(*[F.col(c) for c in ARRIVAL])
-    return d.agg(
+    return checked.agg(
         F.count(F.when(ok, 1)).alias("messages_seen"),
         F.max(F.when(ok, F.col("timestamp"))).alias("last_received_at"),
         F.count(F.when(~ok, 1)).alias("rejected"),
         F.count(F.when(bad, 1)).alias("undecodable"),
-        F.count(F.when(~bad & ~opens_object(text), 1)).alias("non_object"),
+        F.count(F.when(F.col("non_object"), 1)).alias("non_object"),
         F.max(F.when(bad, arrival)).alias("last_undecodable"),
     )
 
@@ -85,10 +106,14 @@ class LiveState:
         self.topic = topic
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` callback: fold one micro-batch into the next version."""
-        batch = batch.persist()
+        """``foreachBatch`` callback: fold one micro-batch into the next version.
+
+        The batch is decoded once into a narrow cached frame that feeds the
+        latest rows, the recent rows and the counters.
+        """
+        checked = decode_batch(spread(batch), self.topic).persist()
         prev = self.tables.last_committed(before=batch_id)
-        rows = live_rows(batch, self.topic)
+        rows = checked.where("ok").select(*LIVE_FIELDS, *ARRIVAL)
         latest = latest_by(
             self.tables.read("latest", ROW, prev).unionByName(rows) if prev is not None else rows,
             ["CityName"], list(ARRIVAL), [c for c in ROW.fieldNames() if c != "CityName"])
@@ -97,7 +122,7 @@ class LiveState:
         recent = top_n_by(recent_in, [], order, self.n).drop("rank")
         latest = latest.persist()
         recent = recent.persist()
-        now = batch_status(batch, self.topic).first()
+        now = batch_status(checked).first()
         before = self.tables.read("status", STATUS, prev).first() if prev is not None else None
         status = self._fold(before, now, latest.count(), recent.count(), batch_id)
         self.tables.commit(batch_id, {
@@ -107,7 +132,7 @@ class LiveState:
         })
         latest.unpersist()
         recent.unpersist()
-        batch.unpersist()
+        checked.unpersist()
 
     @staticmethod
     def _fold(before, now, keys_held: int, recent_rows: int, batch_id: int) -> tuple:
