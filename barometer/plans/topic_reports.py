@@ -144,10 +144,12 @@ def stale_keys(spark: SparkSession, folder: str, max_age_hours: int = 24) -> Dat
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Readings that arrived after a newer reading of the same city, and how far behind they are."""
-    r = accepted_readings(topic(spark, folder), ["city", "event_ts", "event_text"])
-    r = r.where(F.col("event_ts").isNotNull())
-    scanned = prior_max(r, ["city"], list(ARRIVAL), F.col("event_ts"),
-                        F.date_trunc("minute", "timestamp"), out="newest_before")
+    r = accepted_readings(topic(spark, folder), ["city", "event_ts", "event_text"], dedupe=False)
+    r = r.where(F.col("event_ts").isNotNull()).withColumn("minute", F.date_trunc("minute", "timestamp"))
+    # One shuffle by (city, arrival minute) serves both the copy removal and
+    # the ordered scan inside each minute.
+    r = r.repartition("city", "minute").distinct()
+    scanned = prior_max(r, ["city"], list(ARRIVAL), F.col("event_ts"), F.col("minute"), out="newest_before")
     behind = F.unix_seconds("newest_before") - F.unix_seconds("event_ts")
     return (scanned.where(F.col("event_ts") < F.col("newest_before"))
             .select("partition", "offset", "city", F.col("event_text").alias("event_time"),
