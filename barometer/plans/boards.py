@@ -3,7 +3,7 @@
 Two notions of "current" are kept apart on purpose.  The live board takes
 the reading that *arrived* last (arrival order is timestamp, partition,
 offset); the stored board takes the greatest event time (CreationTime
-text).  The "name order" variants reproduce the original dashboard's alias
+text).  The "name order" variants apply the dashboard's name-order alias
 rule, where the alphabetically greatest raw spelling wins among aliases.
 """
 
@@ -53,7 +53,7 @@ def live_board(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_board_name_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Live board under the original alias rule: newest per raw name, then greatest raw name."""
+    """Live board under the name-order alias rule: newest per raw name, then greatest raw name."""
     r = live_readings(spark, folder).where(F.col("city").isin(*WATCHED))
     per_name = latest_by(r, ["CityName"], list(ARRIVAL),
                          ["city", "Temperature", "Humidity", "CreationTime", "CreationDate"])
@@ -103,7 +103,7 @@ def stored_board(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_board_name_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored board under the original alias rule: latest per raw name, then greatest raw name."""
+    """Stored board under the name-order alias rule: latest per raw name, then greatest raw name."""
     r = stored_rows(spark, folder).where(
         F.col("city").isin(*WATCHED) & F.col("CityName").isNotNull() & F.col("CreationTime").isNotNull())
     per_name = latest_by(r, ["CityName"], ["CreationTime", "Temperature", "Humidity", "CreationDate"],
@@ -162,7 +162,16 @@ def _refresh_probes(spark: SparkSession, folder: str, per_city: bool) -> DataFra
 
 
 def board_as_of_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """For each refresh, the live board as of that moment (messages arrived by then).
+    """For each refresh, the live board as of that moment (messages arrived by then)."""
+    hits = _board_seen_at_refreshes(spark, folder)
+    out = watched(hits, spark)
+    return out.select("refresh_id", "position", F.col("city").alias("CityName"),
+                      F.col("seen.CreationTime").alias("CreationTime"),
+                      F.col("seen.Humidity").alias("Humidity"), F.col("seen.Temperature").alias("Temperature"))
+
+
+def _board_seen_at_refreshes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per refresh and watched city, the newest arrived message (``seen``) at that moment.
 
     An as-of join written as one ordered scan: refreshes are inserted into
     each city's arrival order after every message of the same timestamp,
@@ -175,11 +184,33 @@ def board_as_of_refresh(spark: SparkSession, folder: str) -> DataFrame:
         "v", F.lit(None).cast(msgs.schema["v"].dataType))
     both = msgs.unionByName(probes)
     scanned = prior_max(both, ["city"], list(ARRIVAL), F.col("v"), F.date_trunc("day", "timestamp"), out="seen")
-    hits = scanned.where(F.col("refresh_id").isNotNull() & F.col("seen").isNotNull())
-    out = watched(hits, spark)
-    return out.select("refresh_id", "position", F.col("city").alias("CityName"),
-                      F.col("seen.CreationTime").alias("CreationTime"),
-                      F.col("seen.Humidity").alias("Humidity"), F.col("seen.Temperature").alias("Temperature"))
+    return scanned.where(F.col("refresh_id").isNotNull() & F.col("seen").isNotNull()).select(
+        "refresh_id", "city", "seen")
+
+
+def board_flaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dashboard instance and watched city, how often the shown live reading changed.
+
+    Consecutive refreshes of one instance are compared by the message each
+    showed for the city; ``changes`` counts refreshes whose message differs
+    from the previous refresh's.  Frequent changes with few new arrivals
+    point at producers fighting over a city.  The window runs over one
+    instance's refreshes of one city, a dashboard's own refresh log.
+    """
+    seen = _board_seen_at_refreshes(spark, folder)
+    log = refreshes(spark, folder).select("refresh_id", "instance", "refreshed_at")
+    shown = log.join(seen, "refresh_id").select(
+        "instance", "city", "refreshed_at", "refresh_id",
+        F.struct(F.col("seen.partition"), F.col("seen.offset")).alias("message"))
+    order = Window.partitionBy("instance", "city").orderBy("refreshed_at", "refresh_id")
+    changed = F.col("message") != F.lag("message").over(order)
+    flagged = shown.withColumn("changed", F.coalesce(changed, F.lit(False)))
+    agg = flagged.groupBy("instance", "city").agg(
+        F.count(F.lit(1)).alias("refreshes"),
+        F.count(F.when(F.col("changed"), 1)).alias("changes"),
+        F.countDistinct("message").alias("messages_shown"))
+    return watched(agg, spark).select("instance", "position", F.col("city").alias("CityName"),
+                                      "refreshes", "changes", "messages_shown")
 
 
 def refresh_staleness(spark: SparkSession, folder: str) -> DataFrame:

@@ -329,3 +329,19 @@ def live_rows_normalized(spark: SparkSession, folder: str, zone: str = presets.D
                           ["CityName", "Temperature", "Humidity", "CreationTime", "CreationDate"])
     return r.select("CityName", "Temperature", "Humidity", "CreationTime", "CreationDate",
                     "partition", "offset", local_text(F.col("timestamp"), zone).alias("received_local"))
+
+
+def late_rate_by_arrival_hour(spark: SparkSession, folder: str, late_after_minutes: int = 60,
+                              zone: str = presets.DISPLAY_ZONE) -> DataFrame:
+    """Per canonical city and arrival hour (UTC), the share of readings delivered late.
+
+    A reading is late when its message timestamp is more than
+    ``late_after_minutes`` after the true instant of its event time.
+    Readings without a usable event time are counted but never late.
+    """
+    r = accepted_readings(topic(spark, folder), ["city", "event_ts"])
+    lag = _seconds(F.col("timestamp")) - _seconds(local_to_utc(F.col("event_ts"), zone))
+    agg = r.groupBy("city", F.date_trunc("hour", "timestamp").alias("arrival_hour")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(lag > late_after_minutes * 60, 1)).alias("late"))
+    return agg.withColumn("late_share", F.col("late") / F.col("readings"))

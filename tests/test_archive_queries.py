@@ -1,4 +1,4 @@
-"""Archive queries against the brute-force reference, and file-level rules."""
+"""Archive queries against a brute-force version, and file-level rules."""
 
 import collections
 import re
@@ -10,7 +10,7 @@ from barometer import schemas
 from barometer.plans import archive_reports, boards
 from barometer.sources.archive import archive_table_rows, file_profile, part_file_rows, scan_part_files
 from barometer.sources.tables import read_table
-from tests import reference_impl as ref
+from tests import brute_force as ref
 
 
 @pytest.fixture(scope="module", params=["small", "odd"])
@@ -22,7 +22,7 @@ def _listing(spark, folder):
     return read_table(spark, folder, "archive_files", schemas.FILE_LISTING)
 
 
-def test_part_rows_match_reference(spark, folder):
+def test_part_rows_match_brute_force(spark, folder):
     got = collections.Counter(tuple(r) for r in part_file_rows(_listing(spark, folder)).collect())
     assert got == collections.Counter(ref.part_rows(folder))
 

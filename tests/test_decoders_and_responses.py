@@ -1,4 +1,4 @@
-"""Archive decoding, API responses and the remaining live outputs against the reference."""
+"""Archive decoding, API responses and the remaining live outputs against a brute-force version."""
 
 import ast
 import collections
@@ -9,7 +9,7 @@ import math
 import pytest
 
 from barometer.plans import api_reports, archive_reports, streams, topic_reports
-from tests import reference_impl as ref
+from tests import brute_force as ref
 
 
 def _utc(ts):
@@ -184,7 +184,7 @@ def test_error_status_and_quarantine(spark, folder):
     assert got == quarantine
 
 
-def test_top_recent_matches_reference(spark, folder):
+def test_top_recent_matches_brute_force(spark, folder):
     rows = []
     for r in ref.rows(folder, "archive_files"):
         if not r["path"].rsplit("/", 1)[-1].startswith((".", "_")):

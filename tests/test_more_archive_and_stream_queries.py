@@ -1,4 +1,4 @@
-"""Archive boards and streaming plans against the brute-force reference."""
+"""Archive boards and streaming plans against a brute-force version."""
 
 import collections
 import datetime as dt
@@ -7,7 +7,7 @@ import math
 import pytest
 
 from barometer.plans import archive_reports, boards, streams, topic_reports
-from tests import reference_impl as ref
+from tests import brute_force as ref
 
 
 def _utc(ts):
@@ -150,7 +150,7 @@ def test_alias_inventory_and_near_misses(spark, folder):
     assert {r["raw_name"] for r in topic_reports.near_miss_names(spark, folder).collect()} == near
 
 
-def test_stream_counts_equal_batch_reference(spark, folder):
+def test_stream_counts_equal_brute_force(spark, folder):
     accepted = ref.accepted_messages(folder)
     want = collections.defaultdict(lambda: [0, None])
     for m in accepted:

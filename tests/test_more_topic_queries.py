@@ -1,4 +1,4 @@
-"""More topic and board queries against the brute-force reference."""
+"""More topic and board queries against a brute-force version."""
 
 import collections
 import datetime as dt
@@ -7,7 +7,7 @@ import math
 import pytest
 
 from barometer.plans import boards, topic_reports
-from tests import reference_impl as ref
+from tests import brute_force as ref
 
 CASABLANCA = dt.timezone(dt.timedelta(hours=1))
 
@@ -240,3 +240,36 @@ def test_board_as_of_refresh_and_staleness(spark, folder, accepted):
     got_age = {r["refresh_id"]: (r["last_arrival"], r["age_seconds"])
                for r in boards.refresh_staleness(spark, folder).collect()}
     assert got_age == want_age
+
+
+def test_late_rate_by_arrival_hour(spark, folder, accepted):
+    want = collections.defaultdict(lambda: [0, 0])
+    for m in accepted:
+        hour = _utc(m["timestamp"]).replace(minute=0, second=0, microsecond=0)
+        w = want[(m["city"], hour)]
+        w[0] += 1
+        inst = _instant(m["event"]) if m["event"] is not None else None
+        w[1] += inst is not None and (_utc(m["timestamp"]) - inst).total_seconds() > 3600
+    got = {(r["city"], r["arrival_hour"]): [r["readings"], r["late"]]
+           for r in topic_reports.late_rate_by_arrival_hour(spark, folder).collect()}
+    assert got == dict(want)
+
+
+def test_board_flaps(spark, folder, accepted):
+    refreshes = sorted(ref.rows(folder, "board_refreshes"), key=lambda r: (_utc(r["refreshed_at"]), r["refresh_id"]))
+    by_city = collections.defaultdict(list)
+    for m in accepted:
+        if m["city"] in ref.WATCHLIST:
+            by_city[m["city"]].append(m)
+    shown = collections.defaultdict(list)
+    for r in refreshes:
+        at = _utc(r["refreshed_at"])
+        for c, ms in by_city.items():
+            seen = [m for m in ms if _utc(m["timestamp"]) <= at]
+            if seen:
+                m = max(seen, key=_arrival)
+                shown[(r["instance"], ref.WATCHLIST[c])].append((m["partition"], m["offset"]))
+    want = {k: (len(v), sum(a != b for a, b in zip(v, v[1:])), len(set(v))) for k, v in shown.items()}
+    got = {(r["instance"], r["position"]): (r["refreshes"], r["changes"], r["messages_shown"])
+           for r in boards.board_flaps(spark, folder).collect()}
+    assert got == want

@@ -17,7 +17,7 @@ from barometer.sources.tables import read_topic
 from barometer.sources.topic import topic_stream
 from barometer.streaming.archive_job import ArchiveLayout, await_all, read_archive_folder, read_ledger, start_archive_job
 from barometer.streaming.live_state import LiveState, start_live_state
-from tests import reference_impl as ref
+from tests import brute_force as ref
 
 
 def _fresh(spark, name):

@@ -1,4 +1,4 @@
-"""Topic queries against the brute-force reference, on the small and odd tables."""
+"""Topic queries against a brute-force version, on the small and odd tables."""
 
 import collections
 import datetime as dt
@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 
 from barometer.plans import boards, topic_reports
-from tests import reference_impl as ref
+from tests import brute_force as ref
 
 FOLDERS = ["small", "odd"]
 
@@ -29,7 +29,7 @@ def accepted(folder):
     return ref.accepted_messages(folder)
 
 
-def test_live_rows_match_reference(spark, folder, accepted):
+def test_live_rows_match_brute_force(spark, folder, accepted):
     got = {(r["partition"], r["offset"]): r for r in topic_reports.live_rows_normalized(spark, folder).collect()}
     assert len(got) == len(accepted)
     for m in accepted:
