@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 
 from barometer import presets
 
-# (?U) makes \s the Unicode White_Space class.
-_LEADING = r"(?U)^\s+"
-_TRAILING = r"(?U)\s+$"
+# (?U) makes \s the Unicode White_Space class; one pass strips both ends.
+_ENDS = r"(?U)^\s+|\s+$"
 
 
 def strip_unicode(name: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(F.regexp_replace(name, _LEADING, ""), _TRAILING, "")
+    return F.regexp_replace(name, _ENDS, "")
 
 
 def canonical_city(
