@@ -30,15 +30,22 @@ from barometer.streaming.versioned import VersionedTables
 WATCHED = [name for name, _ in presets.WATCHLIST]
 
 
-def _envelopes(spark: SparkSession, folder: str, **kwargs) -> DataFrame:
+def _envelopes(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+               **kwargs) -> DataFrame:
+    """The topic as a file stream: every file named topic_messages.parquet under ``folder``.
+
+    ``max_files_per_trigger`` cuts a topic stored as several segment files
+    into one micro-batch per segment (or group of segments).
+    """
     pin_utc(spark)
-    return topic_stream(spark, "files", path=folder, glob="topic_messages.parquet", **kwargs)
+    return topic_stream(spark, "files", path=folder, glob="topic_messages.parquet",
+                        max_files_per_trigger=max_files_per_trigger, **kwargs)
 
 
-def archive_stream(spark: SparkSession, folder: str) -> DataFrame:
+def archive_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Decode the topic into typed archive rows, appended to a CSV archive and the console."""
     layout = ArchiveLayout(new_work_dir(spark, "archive"))
-    await_all(start_archive_job(_envelopes(spark, folder), layout, available_now=True))
+    await_all(start_archive_job(_envelopes(spark, folder, max_files_per_trigger), layout, available_now=True))
     return read_ledger(spark, layout)
 
 
@@ -51,55 +58,56 @@ def topic_replay_from_time(spark: SparkSession, folder: str,
     return read_ledger(spark, layout)
 
 
-def _live_state(spark: SparkSession, folder: str) -> LiveState:
+def _live_state(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> LiveState:
     root = new_work_dir(spark, "live")
     state = LiveState(spark, f"{root}/state")
-    q = start_live_state(_envelopes(spark, folder), state, f"{root}/checkpoint", available_now=True)
+    q = start_live_state(_envelopes(spark, folder, max_files_per_trigger), state, f"{root}/checkpoint",
+                         available_now=True)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
     return state
 
 
-def live_latest_by_key(spark: SparkSession, folder: str) -> DataFrame:
+def live_latest_by_key(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per raw city name, the last accepted reading to arrive, kept as streaming state."""
-    latest = _live_state(spark, folder).latest()
+    latest = _live_state(spark, folder, max_files_per_trigger).latest()
     return latest.select("CityName", "Temperature", "Humidity", "CreationTime", "CreationDate",
                          "partition", "offset", F.col("timestamp").alias("received_at"))
 
 
-def live_recent_rows(spark: SparkSession, folder: str) -> DataFrame:
+def live_recent_rows(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The most recently arrived accepted readings, newest first, maintained per micro-batch."""
-    recent = _live_state(spark, folder).recent()
+    recent = _live_state(spark, folder, max_files_per_trigger).recent()
     return recent.select("CityName", "Temperature", "Humidity", "CreationTime", "CreationDate",
                          F.col("rank").cast("int").alias("rank"), "partition", "offset")
 
 
-def live_counters(spark: SparkSession, folder: str) -> DataFrame:
+def live_counters(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Accepted messages and the last receive time; rejected messages affect neither."""
-    s = _live_state(spark, folder).status()
+    s = _live_state(spark, folder, max_files_per_trigger).status()
     return s.select("messages_seen", "last_received_at",
                     local_text(F.col("last_received_at")).alias("last_received_local"))
 
 
-def live_error_status(spark: SparkSession, folder: str) -> DataFrame:
+def live_error_status(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Undecodable and non-object messages, and the last undecodable one, without stopping."""
-    s = _live_state(spark, folder).status()
+    s = _live_state(spark, folder, max_files_per_trigger).status()
     return s.select("undecodable", "non_object",
                     F.col("last_undecodable.partition").alias("last_partition"),
                     F.col("last_undecodable.offset").alias("last_offset"))
 
 
-def live_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def live_snapshot(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """One consistent status row of the live state as of the end of the stream."""
-    s = _live_state(spark, folder).status()
+    s = _live_state(spark, folder, max_files_per_trigger).status()
     return s.select("messages_seen", "keys_held", "recent_rows",
                     local_text(F.col("last_received_at")).alias("last_event_local"), "rejected")
 
 
-def live_board(spark: SparkSession, folder: str) -> DataFrame:
+def live_board(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The board from the stream: newest arrival per watched city, in watchlist order."""
-    latest = _live_state(spark, folder).latest().withColumn("city", canonical_city(F.col("CityName")))
+    latest = _live_state(spark, folder, max_files_per_trigger).latest().withColumn("city", canonical_city(F.col("CityName")))
     per_city = latest_by(latest.where(F.col("city").isin(*WATCHED)), ["city"], list(ARRIVAL),
                          ["Temperature", "Humidity", "CreationTime", "CreationDate"])
     b = watched(per_city, spark)
@@ -117,21 +125,21 @@ def _complete(spark: SparkSession, aggregate: DataFrame, name: str) -> DataFrame
     return tables.read(name, aggregate.schema)
 
 
-def stream_city_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_city_counts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of accepted readings per canonical city, in complete mode."""
-    return _complete(spark, aggregates.city_counts(_envelopes(spark, folder)), "city_counts")
+    return _complete(spark, aggregates.city_counts(_envelopes(spark, folder, max_files_per_trigger)), "city_counts")
 
 
-def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hourly_counts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Count and mean temperature per canonical city and local event hour, as a streaming aggregate."""
-    return _complete(spark, aggregates.hourly_counts(_envelopes(spark, folder)), "hourly_counts")
+    return _complete(spark, aggregates.hourly_counts(_envelopes(spark, folder, max_files_per_trigger)), "hourly_counts")
 
 
-def latest_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def latest_state_upsert(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored table of the latest reading per raw city by event time, upserted per micro-batch."""
     root = new_work_dir(spark, "upsert")
     tables = VersionedTables(spark, f"{root}/state")
-    stream = _envelopes(spark, folder).dropDuplicates(["partition", "offset"])
+    stream = _envelopes(spark, folder, max_files_per_trigger).dropDuplicates(["partition", "offset"])
     w = (stream.writeStream.foreachBatch(aggregates.upsert_latest_by_event_time(tables))
          .option("checkpointLocation", f"{root}/checkpoint"))
     run_available(w)
@@ -139,14 +147,14 @@ def latest_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return latest.select("CityName", "Temperature", "Humidity", "CreationTime", "partition", "offset")
 
 
-def dedupe_resent_messages(spark: SparkSession, folder: str) -> DataFrame:
+def dedupe_resent_messages(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The stream without producer re-sends: the first arrival of each distinct value.
 
     The first arrival per value is streaming state; changed values are
     appended per batch and the final answer is their least arrival.
     """
     root = new_work_dir(spark, "dedupe")
-    stream = _envelopes(spark, folder).dropDuplicates(["partition", "offset"])
+    stream = _envelopes(spark, folder, max_files_per_trigger).dropDuplicates(["partition", "offset"])
     changes = aggregates.first_arrival_changes(stream)
     w = (changes.writeStream.outputMode("update")
          .foreachBatch(aggregates.append_changes(f"{root}/changes"))
@@ -157,10 +165,10 @@ def dedupe_resent_messages(spark: SparkSession, folder: str) -> DataFrame:
     return final.select("first.partition", "first.offset", "first.timestamp", "value")
 
 
-def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_bad_messages(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Validate every message; good readings go to a table, bad ones to a quarantine with a reason."""
     root = new_work_dir(spark, "quarantine")
-    stream = _envelopes(spark, folder).dropDuplicates(["partition", "offset"])
+    stream = _envelopes(spark, folder, max_files_per_trigger).dropDuplicates(["partition", "offset"])
     w = (stream.writeStream.foreachBatch(aggregates.quarantine_writer(f"{root}/tables"))
          .option("checkpointLocation", f"{root}/checkpoint"))
     run_available(w)
