@@ -9,8 +9,7 @@ import pytest
 
 from barometer.plans import streams
 
-PLANS = ["live_latest_by_key", "live_recent_rows", "live_counters", "live_snapshot", "live_board",
-         "stream_city_counts", "stream_hourly_counts", "latest_state_upsert", "dedupe_resent_messages",
+PLANS = ["stream_city_counts", "stream_hourly_counts", "latest_state_upsert", "dedupe_resent_messages",
          "quarantine_bad_messages", "archive_stream"]
 
 
@@ -40,6 +39,15 @@ def test_same_answer_in_one_or_four_batches(spark, odd, segmented, name):
     assert cut == once
 
 
-def test_error_status_reflects_the_last_batch(spark, segmented):
-    status = streams._live_state(spark, segmented, 1).status().first()
-    assert status["batch_id"] == 3
+def _rows(df):
+    return sorted((_norm(r) for r in df.collect()), key=repr)
+
+
+def test_live_state_same_in_one_or_four_batches(spark, odd, segmented):
+    once = streams._live_state(spark, odd)
+    cut = streams._live_state(spark, segmented, 1)
+    assert _rows(cut.latest()) == _rows(once.latest())
+    assert _rows(cut.recent()) == _rows(once.recent())
+    per_batch = ["batch_id", "batch_error"]
+    assert _rows(cut.status().drop(*per_batch)) == _rows(once.status().drop(*per_batch))
+    assert cut.status().first()["batch_id"] == 3
