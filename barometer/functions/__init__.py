@@ -11,20 +11,23 @@ from barometer.functions.clock import (
 from barometer.functions.names import canonical_city, strip_unicode
 from barometer.functions.payload import (
     archive_reading,
+    as_integer,
+    as_measure,
+    as_number,
+    as_string,
     decode_text,
     field_number,
     field_string,
     field_type,
+    is_json,
     json_kind,
-    live_date,
-    live_time,
-    number_or_numeric_string,
-    strict_document,
+    payload_is_object,
+    strict_payload,
 )
 
 __all__ = [
-    "ambiguous_local_time", "archive_reading", "canonical_city", "decode_text", "event_date",
-    "event_time", "field_number", "field_string", "field_type", "json_kind", "live_date",
-    "live_time", "local_text", "local_to_utc", "nonexistent_local_time",
-    "number_or_numeric_string", "strict_document", "strip_unicode",
+    "ambiguous_local_time", "archive_reading", "as_integer", "as_measure", "as_number", "as_string",
+    "canonical_city", "decode_text", "event_date", "event_time", "field_number", "field_string",
+    "field_type", "is_json", "json_kind", "local_text", "local_to_utc", "nonexistent_local_time",
+    "payload_is_object", "strict_payload", "strip_unicode",
 ]

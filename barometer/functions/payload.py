@@ -71,16 +71,6 @@ def opens_object(text: Column) -> Column:
     return F.ltrim(text, F.lit(JSON_BLANKS)).startswith("{")
 
 
-def strict_document(text: Column) -> Column:
-    """Variant of a standard JSON document, null when the text is not one.
-
-    Besides the parser's own checks, an object must end at its closing brace
-    so that trailing text is not silently ignored.
-    """
-    closes = F.rtrim(text, F.lit(JSON_BLANKS)).endswith("}")
-    return F.when(~opens_object(text) | closes, F.try_parse_json(text))
-
-
 def kind_of(value: Column) -> Column:
     """JSON type name of a variant: STRING, BIGINT, DECIMAL(p,s), DOUBLE, VOID, OBJECT<...>, ..."""
     return F.schema_of_variant(value)
@@ -136,26 +126,6 @@ def as_measure(value: Column, kind: Column | None = None) -> Column:
             .when((kind == "STRING") & text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("double")))
 
 
-def number_or_numeric_string(doc: Column, name: str) -> Column:
-    """A field's measure as double: JSON numbers, and strings holding a decimal number."""
-    return as_measure(F.try_variant_get(doc, f"$.{name}", "variant"))
-
-
-def live_time(doc: Column) -> Column:
-    """CreationTime as the live board shows it: the string field, else ''."""
-    return F.coalesce(field_string(doc, "CreationTime"), F.lit(""))
-
-
-def live_date(doc: Column) -> Column:
-    """CreationDate as the live board shows it.
-
-    A supplied non-empty CreationDate string, else the first ten characters
-    of CreationTime, else ''.
-    """
-    supplied = field_string(doc, "CreationDate")
-    return F.when(supplied != "", supplied).otherwise(F.substring(live_time(doc), 1, 10))
-
-
 def archive_reading(text: Column, payload: Column) -> Column:
     """The typed reading the archive job writes for one message.
 

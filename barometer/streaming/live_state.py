@@ -29,7 +29,6 @@ from barometer.operators.messages import (
     READING_FIELDS,
     accepted_flag,
     decoded,
-    keep_accepted,
     with_fields,
 )
 from barometer.operators.partitioning import spread
@@ -77,11 +76,6 @@ def decode_batch(batch: DataFrame, topic: str = presets.TOPIC) -> DataFrame:
                     *[READING_FIELDS[f]().alias(f) for f in LIVE_FIELDS])
 
 
-def live_rows(batch: DataFrame, topic: str = presets.TOPIC) -> DataFrame:
-    """Accepted messages of a batch as live rows with their arrival columns."""
-    return keep_accepted(with_fields(decoded(batch, topic)), ARRIVAL, LIVE_FIELDS)
-
-
 def batch_status(checked: DataFrame) -> DataFrame:
     """One row of counts over a ``decode_batch`` frame."""
     ok, bad = F.col("ok"), F.col("bad")

@@ -4,7 +4,6 @@ import collections
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from barometer import schemas
 from barometer.plans import archive_reports, boards

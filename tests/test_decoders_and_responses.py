@@ -1,14 +1,13 @@
 """Archive decoding, API responses and the remaining live outputs against a brute-force version."""
 
 import ast
-import collections
 import datetime as dt
 import json
 import math
 
 import pytest
 
-from barometer.plans import api_reports, archive_reports, streams, topic_reports
+from barometer.plans import api_reports, archive_reports, streams
 from tests import brute_force as ref
 
 
