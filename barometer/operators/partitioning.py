@@ -13,5 +13,10 @@ def spread(df: DataFrame) -> DataFrame:
     round-robin first; a scan that is already split finely (any large
     table) is left alone and costs no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
+        return df
+    return df.repartition(cores) if splits < cores else df

@@ -26,13 +26,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     it before calling this; otherwise a folder beside the session's
     warehouse is used and registered as the checkpoint directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         # Unset (a local session): keep work beside the session's warehouse.
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_barometer_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+        try:
+            spark.sparkContext.setCheckpointDir(root)
+            root = spark.sparkContext.getCheckpointDir() or root
+        except Exception:
+            pass
     return root.rstrip("/")
 
 
