@@ -65,3 +65,28 @@ def consecutive_pairs(
                .where(F.col("next").isNotNull())
                .select(*keys, F.col("_max").alias("prev"), "next"))
     return within.unionByName(between)
+
+
+def sequence_numbers(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: Column,
+    out: str = "seq",
+) -> DataFrame:
+    """Add ``out``: the 1-based position of each row within its keys in ``order``.
+
+    Rows are numbered inside each (keys, bucket) and offset by the sizes of
+    the key's earlier buckets, a summary of one row per bucket, so no task
+    numbers a whole key.  ``order`` must be a total order on each key's rows
+    and ``bucket`` monotone in it.
+    """
+    keys = list(keys)
+    d = df.withColumn("_bucket", bucket)
+    d = d.withColumn("_n", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order)))
+    sizes = d.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    across = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.withColumn("_start", F.coalesce(F.sum("_size").over(across), F.lit(0))).drop("_size")
+    return (d.join(starts, [*keys, "_bucket"])
+            .withColumn(out, F.col("_start") + F.col("_n"))
+            .drop("_bucket", "_n", "_start"))

@@ -30,7 +30,7 @@ from barometer.operators.messages import (
     unique_messages,
     value_kind,
 )
-from barometer.operators.sequences import consecutive_pairs, prior_max
+from barometer.operators.sequences import consecutive_pairs, prior_max, sequence_numbers
 from barometer.plans.common import topic
 
 WATCHED = [name for name, _ in presets.WATCHLIST]
@@ -345,3 +345,32 @@ def late_rate_by_arrival_hour(spark: SparkSession, folder: str, late_after_minut
         F.count(F.lit(1)).alias("readings"),
         F.count(F.when(lag > late_after_minutes * 60, 1)).alias("late"))
     return agg.withColumn("late_share", F.col("late") / F.col("readings"))
+
+
+def default_reading_streaks(spark: SparkSession, folder: str, min_length: int = 2) -> DataFrame:
+    """Runs of consecutive default readings per topic partition, to date API outages.
+
+    The publisher substitutes a fixed reading when the weather API fails.
+    Among accepted readings of one partition in arrival order, each maximal
+    run of at least ``min_length`` default readings is one row: its first and
+    last message, length and time span.  Runs are found as islands: a
+    reading's position among all readings minus its position among default
+    readings is constant along a run.  Both positions are bucketed by
+    arrival minute, so a partition carrying most of the traffic is still
+    numbered in parallel.
+    """
+    d = presets.DEFAULT_READING
+    r = accepted_readings(topic(spark, folder), ["CityName", "Temperature", "Humidity"])
+    r = r.withColumn("is_default", (F.col("CityName") == d["CityName"])
+                     & (F.col("Temperature") == d["Temperature"]) & (F.col("Humidity") == d["Humidity"]))
+    minute = F.date_trunc("minute", "timestamp")
+    numbered = sequence_numbers(r, ["partition"], ["timestamp", "offset"], minute, "seq")
+    defaults = sequence_numbers(numbered.where("is_default"), ["partition"], ["timestamp", "offset"],
+                                minute, "default_seq")
+    runs = defaults.groupBy("partition", (F.col("seq") - F.col("default_seq")).alias("island")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min(F.struct("timestamp", "offset")).alias("first"),
+        F.max(F.struct("timestamp", "offset")).alias("last"))
+    return runs.where(F.col("readings") >= min_length).select(
+        "partition", F.col("first.offset").alias("first_offset"), F.col("last.offset").alias("last_offset"),
+        "readings", F.col("first.timestamp").alias("started_at"), F.col("last.timestamp").alias("ended_at"))

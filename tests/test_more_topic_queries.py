@@ -273,3 +273,34 @@ def test_board_flaps(spark, folder, accepted):
     got = {(r["instance"], r["position"]): (r["refreshes"], r["changes"], r["messages_shown"])
            for r in boards.board_flaps(spark, folder).collect()}
     assert got == want
+
+
+def test_default_reading_streaks(spark, folder, accepted):
+    per_part = collections.defaultdict(list)
+    for m in accepted:
+        per_part[m["partition"]].append(m)
+    want = set()
+    for p, ms in per_part.items():
+        ms.sort(key=lambda m: (_utc(m["timestamp"]), m["offset"]))
+        run = []
+        for m in ms + [None]:
+            if m is not None and (m["CityName"], m["Temperature"], m["Humidity"]) == ("Rabat", 25.0, 50.0):
+                run.append(m)
+                continue
+            if len(run) >= 2:
+                want.add((p, run[0]["offset"], run[-1]["offset"], len(run)))
+            run = []
+    got = {(r["partition"], r["first_offset"], r["last_offset"], r["readings"])
+           for r in topic_reports.default_reading_streaks(spark, folder).collect()}
+    assert got == want
+
+
+def test_sequence_numbers_match_a_global_count(spark):
+    from barometer.operators.sequences import sequence_numbers
+    from pyspark.sql import functions as F
+    rows = [(k % 3, i, f"2024-01-01 00:{i % 7:02d}:00") for k in range(3) for i in range(50)]
+    df = spark.createDataFrame(rows, "key int, i int, t string").withColumn("ts", F.to_timestamp("t"))
+    got = sequence_numbers(df, ["key"], ["ts", "i"], F.date_trunc("minute", "ts"), "seq")
+    for r in got.collect():
+        same_key = sorted((x[2], x[1]) for x in rows if x[0] == r["key"])
+        assert same_key.index((r["t"], r["i"])) + 1 == r["seq"]
