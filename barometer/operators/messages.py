@@ -142,10 +142,15 @@ def accepted_readings(
 
 
 def unique_messages(messages: DataFrame, topic: str | None = presets.TOPIC) -> DataFrame:
-    """One envelope per (topic, partition, offset)."""
+    """One envelope per (topic, partition, offset).
+
+    Copies of a message are identical rows, so this is a ``distinct()`` of
+    whatever columns the caller kept: a hash aggregate, partial before the
+    shuffle.
+    """
     if topic is not None:
         messages = messages.where(F.col("topic") == topic)
-    return messages.dropDuplicates(["topic", *MESSAGE_ID])
+    return messages.distinct()
 
 
 def value_kind(text: Column, payload: Column, value: Column) -> Column:

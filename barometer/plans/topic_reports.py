@@ -48,7 +48,7 @@ def classify_message_values(spark: SparkSession, folder: str) -> DataFrame:
         value_kind(F.col("text"), F.col("payload"), F.col("value")).alias("kind"),
         F.length("value").cast("int").alias("value_bytes"),
     )
-    return out.dropDuplicates(["topic", "partition", "offset"])
+    return out.distinct()
 
 
 def canonical_city_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,7 +314,7 @@ def messages_per_partition(spark: SparkSession, folder: str) -> DataFrame:
     m = topic(spark, folder).select("topic", "partition", "offset", "timestamp", "value")
     d = decoded(m, topic=None).select("topic", "partition", "offset", "timestamp",
                                       F.coalesce(is_accepted(F.col("text"), F.col("payload")), F.lit(False)).alias("ok"))
-    d = d.dropDuplicates(["topic", "partition", "offset"])
+    d = d.distinct()
     return d.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
