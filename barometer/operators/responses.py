@@ -7,45 +7,66 @@ from pyspark.sql import functions as F
 
 from barometer import presets
 from barometer.functions.clock import local_text
-from barometer.functions.payload import field_number, field_string, field_type, json_kind
+from barometer.functions.payload import STRICT_JSON, as_number, as_string, kind_of, payload_is_object
 
 
-def body_document(body: Column) -> Column:
-    """Strict JSON document of a response body, null when it is not standard JSON."""
-    return F.try_parse_json(body)
+# The body fields the poller reads, typed exactly as JSON values.
+BODY_SCHEMA = "name VARIANT, main VARIANT, _corrupt STRING"
 
 
-def is_complete(doc: Column) -> Column:
+def with_outcome(responses: DataFrame) -> DataFrame:
+    """Responses with their body fields staged once and the call's outcome.
+
+    One strict ``from_json`` pass per body reads only ``name`` and ``main``
+    (bodies run to kilobytes).  Added columns: ``is_object``, ``_name``,
+    ``_temp``, ``_hum`` (variants), ``_name_kind`` and ``outcome``.
+    """
+    body = F.col("body")
+    staged = responses.withColumn("_body", F.from_json(body, BODY_SCHEMA, STRICT_JSON))
+    staged = staged.select(
+        "*",
+        F.coalesce(payload_is_object(body, F.col("_body")), F.lit(False)).alias("is_object"),
+        F.col("_body.name").alias("_name"),
+        F.col("_body.main").alias("_main"),
+    ).drop("_body")
+    staged = staged.select(
+        "*",
+        kind_of(F.col("_name")).alias("_name_kind"),
+        kind_of(F.col("_main")).alias("_main_kind"),
+        F.try_variant_get(F.col("_main"), "$.temp", "variant").alias("_temp"),
+        F.try_variant_get(F.col("_main"), "$.humidity", "variant").alias("_hum"),
+    )
+    return staged.withColumn("outcome", outcome(F.col("status_code")))
+
+
+def is_complete() -> Column:
     """A string ``name`` and an object ``main`` holding keys ``temp`` and ``humidity``."""
-    complete = ((json_kind(doc) == "OBJECT")
-                & (field_type(doc, "name") == "STRING")
-                & (field_type(doc, "main") == "OBJECT")
-                & field_type(doc, "main.temp").isNotNull()
-                & field_type(doc, "main.humidity").isNotNull())
+    complete = (F.col("is_object") & (F.col("_name_kind") == "STRING")
+                & F.col("_main_kind").startswith("OBJECT")
+                & F.col("_temp").isNotNull() & F.col("_hum").isNotNull())
     # An absent field types as null; the test must still be false, not null.
     return F.coalesce(complete, F.lit(False))
 
 
-def outcome(status: Column, doc: Column) -> Column:
-    """no_response, http_error, bad_body, incomplete or ok."""
+def outcome(status: Column) -> Column:
+    """no_response, http_error, bad_body, incomplete or ok, over staged body columns."""
     return (F.when(status.isNull(), F.lit("no_response"))
             .when(status != 200, F.lit("http_error"))
-            .when(F.coalesce(json_kind(doc), F.lit("")) != "OBJECT", F.lit("bad_body"))
-            .when(~is_complete(doc), F.lit("incomplete"))
+            .when(~F.col("is_object"), F.lit("bad_body"))
+            .when(~is_complete(), F.lit("incomplete"))
             .otherwise(F.lit("ok")))
 
 
+def returned_name() -> Column:
+    """The body's ``name`` when it is a JSON string."""
+    return as_string(F.col("_name"), F.col("_name_kind"))
+
+
 def unique_responses(responses: DataFrame) -> DataFrame:
     """One row per response id (a call logged twice is one call)."""
     return responses.dropDuplicates(["response_id"])
 
 
-def with_outcome(responses: DataFrame) -> DataFrame:
-    """Responses with their strict body document and outcome."""
-    doc = body_document(F.col("body"))
-    return responses.withColumn("doc", doc).withColumn("outcome", outcome(F.col("status_code"), F.col("doc")))
-
-
 def published_readings(responses: DataFrame, zone: str = presets.DISPLAY_ZONE,
                        default: dict = presets.DEFAULT_READING) -> DataFrame:
     """The reading published for each response, and its JSON message value.
@@ -57,23 +78,20 @@ def published_readings(responses: DataFrame, zone: str = presets.DISPLAY_ZONE,
     """
     r = with_outcome(responses)
     ok = F.col("outcome") == "ok"
-    doc = F.col("doc")
     stamp = local_text(F.col("fetched_at"), zone)
-    raw_temp = F.try_variant_get(doc, "$.main.temp", "variant")
-    raw_hum = F.try_variant_get(doc, "$.main.humidity", "variant")
     default_temp = F.try_parse_json(F.lit(repr(float(default["Temperature"]))))
     default_hum = F.try_parse_json(F.lit(str(default["Humidity"])))
     message = F.struct(
-        F.when(ok, field_string(doc, "name")).otherwise(F.lit(default["CityName"])).alias("CityName"),
-        F.when(ok, raw_temp).otherwise(default_temp).alias("Temperature"),
-        F.when(ok, raw_hum).otherwise(default_hum).alias("Humidity"),
+        F.when(ok, returned_name()).otherwise(F.lit(default["CityName"])).alias("CityName"),
+        F.when(ok, F.col("_temp")).otherwise(default_temp).alias("Temperature"),
+        F.when(ok, F.col("_hum")).otherwise(default_hum).alias("Humidity"),
         stamp.alias("CreationTime"),
     )
     return r.select(
         "response_id",
-        F.when(ok, field_string(doc, "name")).otherwise(F.lit(default["CityName"])).alias("CityName"),
-        F.when(ok, field_number(doc, "main.temp")).otherwise(F.lit(float(default["Temperature"]))).alias("Temperature"),
-        F.when(ok, field_number(doc, "main.humidity")).otherwise(F.lit(float(default["Humidity"]))).alias("Humidity"),
+        F.when(ok, returned_name()).otherwise(F.lit(default["CityName"])).alias("CityName"),
+        F.when(ok, as_number(F.col("_temp"))).otherwise(F.lit(float(default["Temperature"]))).alias("Temperature"),
+        F.when(ok, as_number(F.col("_hum"))).otherwise(F.lit(float(default["Humidity"]))).alias("Humidity"),
         stamp.alias("CreationTime"),
         (~ok).alias("is_default"),
         F.encode(F.to_json(message, {"ignoreNullFields": "false"}), "UTF-8").alias("value"),

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from barometer import presets
 from barometer.functions.clock import local_text
 from barometer.functions.names import canonical_city
-from barometer.functions.payload import field_number, field_string, field_type, json_kind
+from barometer.functions.payload import as_number
 from barometer.operators.messages import archive_rows
 from barometer.operators.responses import (
     is_complete,
     published_readings,
+    returned_name,
     unique_responses,
     with_outcome,
 )
@@ -24,14 +25,13 @@ from barometer.streaming.sinks import write_topic
 def extract_response_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Name, temperature and humidity of each successful response, flagging incomplete bodies."""
     r = with_outcome(unique_responses(responses(spark, folder))).where(F.col("status_code") == 200)
-    doc = F.col("doc")
-    obj = json_kind(doc) == "OBJECT"
+    obj = F.col("is_object")
     return r.select(
         "response_id",
-        F.when(obj, field_string(doc, "name")).alias("name"),
-        F.when(obj, field_number(doc, "main.temp")).alias("temp"),
-        F.when(obj, field_number(doc, "main.humidity")).alias("humidity"),
-        F.coalesce(is_complete(doc), F.lit(False)).alias("complete"),
+        F.when(obj, returned_name()).alias("name"),
+        F.when(obj, as_number(F.col("_temp"))).alias("temp"),
+        F.when(obj, as_number(F.col("_hum"))).alias("humidity"),
+        is_complete().alias("complete"),
     )
 
 
@@ -44,9 +44,8 @@ def local_time_stamp(spark: SparkSession, folder: str, zone: str = presets.DISPL
 def requested_vs_returned_city(spark: SparkSession, folder: str) -> DataFrame:
     """Requested city versus the name the API returned, with whether both are the same city."""
     r = with_outcome(unique_responses(responses(spark, folder))).where(F.col("status_code") == 200)
-    doc = F.col("doc")
-    r = r.where((json_kind(doc) == "OBJECT") & (field_type(doc, "name") == "STRING"))
-    pairs = (r.select("requested_city", field_string(doc, "name").alias("returned_name"))
+    r = r.where(F.col("is_object") & (F.col("_name_kind") == "STRING"))
+    pairs = (r.select("requested_city", returned_name().alias("returned_name"))
              .groupBy("requested_city", "returned_name").agg(F.count(F.lit(1)).alias("responses")))
     same = canonical_city(F.col("requested_city")) == canonical_city(F.col("returned_name"))
     return pairs.withColumn("same_canonical", same)

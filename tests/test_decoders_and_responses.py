@@ -195,3 +195,17 @@ def test_top_recent_matches_brute_force(spark, folder):
     want = sorted(rows, key=key, reverse=True)[:500]
     got = [tuple(r)[1:] for r in archive_reports.top_recent_readings(spark, folder).orderBy("rank").collect()]
     assert [key(g) for g in got] == [key(w) for w in want]
+
+
+def test_requested_vs_returned_city(spark, folder):
+    import collections
+    want = collections.Counter()
+    for r in {r["response_id"]: r for r in ref.rows(folder, "api_responses")}.values():
+        if r["status_code"] != 200:
+            continue
+        ok, doc = ref.strict_json(r["body"].encode() if r["body"] is not None else None)
+        if ok and isinstance(doc, dict) and isinstance(doc.get("name"), str):
+            want[(r["requested_city"], doc["name"])] += 1
+    got = {(x["requested_city"], x["returned_name"]): (x["responses"], x["same_canonical"])
+           for x in api_reports.requested_vs_returned_city(spark, folder).collect()}
+    assert got == {k: (v, ref.canonical(k[0]) == ref.canonical(k[1])) for k, v in want.items()}
