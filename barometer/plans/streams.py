@@ -131,8 +131,25 @@ def stream_city_counts(spark: SparkSession, folder: str, max_files_per_trigger:
 
 
 def stream_hourly_counts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Count and mean temperature per canonical city and local event hour, as a streaming aggregate."""
-    return _complete(spark, aggregates.hourly_counts(_envelopes(spark, folder, max_files_per_trigger)), "hourly_counts")
+    """Count and mean temperature per canonical city and local event hour, as a streaming aggregate.
+
+    The (city, hour) key space grows with time, so the aggregate runs in
+    update mode: each micro-batch appends only the keys it changed, and the
+    answer is each key's latest change.
+    """
+    root = new_work_dir(spark, "hourly_counts")
+    aggregate = aggregates.hourly_counts(_envelopes(spark, folder, max_files_per_trigger))
+    w = (aggregate.writeStream.outputMode("update")
+         .foreachBatch(aggregates.append_changes(f"{root}/changes"))
+         .option("checkpointLocation", f"{root}/checkpoint"))
+    run_available(w)
+    try:
+        log = spark.read.parquet(f"{root}/changes")
+    except Exception:
+        # A topic without any reading with an event time changes no key.
+        return spark.createDataFrame([], aggregate.schema)
+    latest = latest_by(log, ["city", "hour"], ["batch"], ["readings", "mean_temperature"])
+    return latest.select("city", "hour", "readings", "mean_temperature")
 
 
 def latest_state_upsert(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
