@@ -45,3 +45,10 @@ def test_top_n_per_key_limits_before_the_shuffle(spark, small):
 def test_latest_per_key_aggregates_partially(spark, small):
     plan = _plan(boards.stored_board(spark, small))
     assert "partial_max" in plan
+
+
+@pytest.mark.parametrize("plan", [topic_reports.hourly_city_stats, topic_reports.classify_message_values,
+                                  topic_reports.messages_per_partition])
+def test_copy_removal_is_hash_based(spark, small, plan):
+    text = _plan(plan(spark, small))
+    assert "HashAggregate" in text and "SortAggregate" not in text
