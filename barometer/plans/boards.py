@@ -237,3 +237,18 @@ def board_auto_mode(spark: SparkSession, folder: str) -> DataFrame:
     live = live_board(spark, folder).where(any_live).withColumn("source", F.lit("live"))
     stored = stored_board(spark, folder).where(~any_live).withColumn("source", F.lit("stored"))
     return live.unionByName(stored)
+
+
+def board(spark: SparkSession, folder: str, mode: str = "live") -> DataFrame:
+    """The board from the chosen source: ``live`` (stream), ``stored`` (archive) or ``auto``.
+
+    ``auto`` serves the live board when the stream has any accepted reading
+    and the stored board otherwise, with a ``source`` column saying which.
+    """
+    if mode == "live":
+        return live_board(spark, folder)
+    if mode == "stored":
+        return stored_board(spark, folder)
+    if mode == "auto":
+        return board_auto_mode(spark, folder)
+    raise ValueError(f"mode must be 'live', 'stored' or 'auto', not {mode!r}")

@@ -103,16 +103,22 @@ def part_file_rows(files: DataFrame) -> DataFrame:
     return parse_lines(usable)
 
 
-def scan_part_files(files: DataFrame, max_files: int | None = presets.MAX_ARCHIVE_FILES) -> DataFrame:
-    """The dashboard's file branch: the last ``max_files`` part files by path, usable ones only.
-
-    The cap is applied to candidate names before usability, as the file
-    branch does.  Only paths travel to pick the newest names; the chosen
-    set, at most ``max_files`` strings, is broadcast back to the listing.
+def scan_part_files(files: DataFrame, max_files: int | None = presets.MAX_ARCHIVE_FILES,
+                    newest_by: str = "path") -> DataFrame:
+    """The dashboard's file branch: the last ``max_files`` part files, usable ones only.
+
+    "Last" is by full path text by default, as the dashboard sorts names;
+    part names carry a random id, so ``newest_by="modificationTime"`` picks
+    the files written last instead.  The cap is applied to candidates before
+    usability.  Only paths travel to pick the newest files; the chosen set,
+    at most ``max_files`` strings, is broadcast back to the listing.
     """
+    if newest_by not in ("path", "modificationTime"):
+        raise ValueError(f"newest_by must be 'path' or 'modificationTime', not {newest_by!r}")
     candidates = files.where(file_kind(F.col("path")) == "part")
     if max_files is not None:
-        newest = candidates.select("path").orderBy(F.col("path").desc()).limit(max_files)
+        order = [F.col(newest_by).desc(), F.col("path").desc()]
+        newest = candidates.select("path", "modificationTime").orderBy(*order).limit(max_files).select("path")
         candidates = candidates.join(F.broadcast(newest), "path", "left_semi")
     return part_file_rows(candidates)
 

@@ -105,3 +105,22 @@ def test_encode_reading_json_round_trips(spark, folder):
         got[(doc["CityName"], doc["Temperature"], doc["Humidity"], doc["CreationTime"])] += 1
     want = collections.Counter((n, t, h, c) for n, t, h, c, _ in ref.part_rows(folder))
     assert got == want
+
+
+def test_file_scan_by_modification_time(spark, folder):
+    listing = _listing(spark, folder)
+    parts = [r for r in ref.rows(folder, "archive_files")
+             if re.fullmatch(r"part-.*\.csv", r["path"].rsplit("/", 1)[-1])]
+    keep = {r["path"] for r in sorted(parts, key=lambda r: (r["modificationTime"], r["path"]))[-5:]}
+    usable = {r["path"] for r in file_profile(listing).where("usable").collect()}
+    want = sum(len(ref.file_lines(r["content"])) for r in parts if r["path"] in keep and r["path"] in usable)
+    assert scan_part_files(listing, 5, newest_by="modificationTime").count() == want
+
+
+def test_board_modes(spark, folder):
+    live = {r["position"] for r in boards.board(spark, folder, "live").collect()}
+    stored = {r["position"] for r in boards.board(spark, folder, "stored").collect()}
+    auto = boards.board(spark, folder, "auto").collect()
+    assert live and stored and {r["source"] for r in auto} == {"live"}
+    with pytest.raises(ValueError):
+        boards.board(spark, folder, "sideways")
