@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from barometer import presets
 from barometer.functions.clock import event_date
 from barometer.functions.names import canonical_city
-from barometer.plans.common import archive_listing
+from barometer.operators.messages import archive_rows, unique_messages
+from barometer.plans.common import archive_listing, topic
 from barometer.session import new_work_dir
 from barometer.sources.archive import (
     archive_table_rows,
@@ -101,3 +102,32 @@ def stored_source_fallback(spark: SparkSession, folder: str,
     listing = archive_listing(spark, folder)
     rows, branch = read_archive(spark, table=table, files=listing)
     return rows.withColumn("source", F.lit(branch))
+
+
+def archive_topic_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event date, rows the archive job would write from the topic versus rows archived.
+
+    The topic side decodes every message of the readings topic (one per
+    partition and offset) as the archive job does; the archive side reads
+    the usable part files.  Both count rows whose CreationTime is a valid
+    wall clock.  ``difference`` is archived minus expected: negative days
+    lost rows, positive days hold repeats (``archive_distinct_rows`` tells
+    which).  A full outer join of two per-day aggregates, one row per day.
+    """
+    msgs = unique_messages(topic(spark, folder).select("topic", "partition", "offset", "value"))
+    expected = (archive_rows(msgs).where(F.col("CreationDate").isNotNull())
+                .groupBy(F.to_date("CreationDate").alias("day"))
+                .agg(F.count(F.lit(1)).alias("topic_rows")))
+    rows = part_file_rows(archive_listing(spark, folder))
+    rows = rows.withColumn("day", event_date(F.col("CreationTime"))).where(F.col("day").isNotNull())
+    per_row = rows.groupBy(*COLUMNS, "day").agg(F.count(F.lit(1)).alias("n"))
+    archived = per_row.groupBy("day").agg(F.sum("n").alias("archive_rows"),
+                                          F.count(F.lit(1)).alias("archive_distinct_rows"))
+    both = expected.join(archived, "day", "full_outer")
+    return both.select(
+        "day",
+        F.coalesce("topic_rows", F.lit(0)).alias("topic_rows"),
+        F.coalesce("archive_rows", F.lit(0)).alias("archive_rows"),
+        F.coalesce("archive_distinct_rows", F.lit(0)).alias("archive_distinct_rows"),
+        (F.coalesce("archive_rows", F.lit(0)) - F.coalesce("topic_rows", F.lit(0))).alias("difference"),
+    )

@@ -209,3 +209,24 @@ def test_requested_vs_returned_city(spark, folder):
     got = {(x["requested_city"], x["returned_name"]): (x["responses"], x["same_canonical"])
            for x in api_reports.requested_vs_returned_city(spark, folder).collect()}
     assert got == {k: (v, ref.canonical(k[0]) == ref.canonical(k[1])) for k, v in want.items()}
+
+
+def test_archive_topic_reconciliation(spark, folder):
+    import collections
+    expected, seen = collections.Counter(), set()
+    for r in ref.rows(folder, "topic_messages"):
+        if r["topic"] != "weather_obs" or (r["partition"], r["offset"]) in seen:
+            continue
+        seen.add((r["partition"], r["offset"]))
+        row = _archive_row(r["value"])
+        if row[4] is not None:
+            expected[row[4].date()] += 1
+    archived = collections.defaultdict(list)
+    for row in ref.part_rows(folder):
+        t = ref.wall_clock(row[3])
+        if t is not None:
+            archived[t.date()].append(row)
+    got = {r["day"]: tuple(r)[1:] for r in archive_reports.archive_topic_reconciliation(spark, folder).collect()}
+    days = set(expected) | set(archived)
+    assert got == {d: (expected[d], len(archived[d]), len(set(archived[d])), len(archived[d]) - expected[d])
+                   for d in days}
