@@ -86,7 +86,7 @@ WITH r AS (SELECT DISTINCT * FROM api_responses),
 
 # Daily API calls by outcome (UTC date of the receive instant).
 RESPONSE_ERROR_SUMMARY = _RESPONSE_OUTCOMES + """
-SELECT CAST(fetched_at AS DATE) AS day, outcome, count(*) AS responses
+SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS day, outcome, count(*) AS responses
 FROM o GROUP BY ALL
 """
 
