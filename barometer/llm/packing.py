@@ -24,6 +24,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barometer.llm.columns import stored, table
 
@@ -176,7 +177,8 @@ def packed(cut: DataFrame, size: int = 2048) -> DataFrame:
                                              names=[*batch.schema.names[:-1], "sequence_id", "offset"])
 
     at = cut.columns.index("length")
-    return ranked.mapInArrow(placed, cut.schema.add("sequence_id", "long").add("offset", "long"))
+    return ranked.mapInArrow(placed, T.StructType(
+        [*cut.schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]))
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, size: int = 2048) -> DataFrame:
