@@ -37,7 +37,7 @@ END = 0xFF  # no byte of UTF-8
 TABLE_BITS, CACHE_BITS = 22, 21
 GATES, STEPS = 8 * (ORDERS + 1), 32
 PIECE = 1 << 22
-COMMON_WORDS = 200_000
+COMMON_WORDS = 100_000
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
@@ -200,8 +200,8 @@ def counts(texts: DataFrame) -> DataFrame:
             .groupBy("token", "window").agg(F.sum("times").alias("times")))
 
 
-def train(windows_: DataFrame) -> MixingModel:
-    """Fill the bit counts from windows and their times, then learn mixing and refinement over the same windows."""
+def bit_counts(windows_: DataFrame) -> np.ndarray:
+    """How often each place of the context table was followed by a 0 and by a 1, from windows and their times."""
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, 1 << TABLE_BITS))
@@ -217,6 +217,18 @@ def train(windows_: DataFrame) -> MixingModel:
             part = used[start : start + (1 << 18)]
             yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *(pa.array(row[part]) for row in total)], names=["place", "zeros", "ones"])
 
+    found = (windows_.mapInArrow(bits, "place int, zeros double, ones double").groupBy("place")
+             .agg(F.sum("zeros").cast("float"), F.sum("ones").cast("float")).toArrow())  # at most 2 ** TABLE_BITS rows
+    out = np.zeros((2, 1 << TABLE_BITS), np.float32)
+    for row in (0, 1):
+        out[row, found[0].to_numpy()] = found[row + 1].to_numpy()
+    return out
+
+
+def train(windows_: DataFrame) -> MixingModel:
+    """Fill the bit counts from windows and their times, then learn mixing and refinement over the same windows."""
+    model = MixingModel(*bit_counts(windows_))
+
     def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = 0
         own = MixingModel(model.zeros, model.ones)
@@ -226,9 +238,6 @@ def train(windows_: DataFrame) -> MixingModel:
         yield pa.RecordBatch.from_arrays([pa.array([float(rows)]), pa.array([own.weights.ravel().tolist()]), pa.array([own.seen.ravel().tolist()])],
                                          names=["rows", "weights", "seen"])
 
-    found = windows_.mapInArrow(bits, "place int, zeros double, ones double").groupBy("place").agg(F.sum("zeros").cast("float"), F.sum("ones").cast("float")).toArrow()
-    model = MixingModel(*np.zeros((2, 1 << TABLE_BITS), np.float32))  # found has at most 2 ** TABLE_BITS rows
-    model.zeros[found[0].to_numpy()], model.ones[found[0].to_numpy()] = found[1].to_numpy(), found[2].to_numpy()
     parts = (windows_.mapInArrow(learned, "rows double, weights array<double>, seen array<double>").filter("rows > 0")
              .select("rows", F.posexplode(F.concat(F.transform("weights", lambda w: w * F.col("rows")), "seen")).alias("place", "value"))
              .groupBy("place").agg(F.sum("value"), F.sum("rows")).orderBy("place").toArrow())
@@ -284,7 +293,7 @@ def score_texts(texts: DataFrame, training: DataFrame) -> DataFrame:
     tokens = found.filter("token is not null").select("token", "times")
     total = tokens.agg(F.sum("times").alias("all"), F.count("*").alias("distinct")).first()
     model = train(found.filter("window is not null").select("window", "times"))
-    common = {bytes(row["token"]): row["times"] for row in tokens.orderBy(F.desc("times"), "token").limit(COMMON_WORDS).collect()}
+    common = dict(zip(*(column.to_pylist() for column in tokens.orderBy(F.desc("times"), "token").limit(COMMON_WORDS).toArrow().columns), strict=True))
     rows = stored(scored(texts.withColumn("row", F.monotonically_increasing_id()), model, common), "scores")
     rare = (rows.select("row", F.explode("rare").alias("token")).join(tokens, "token")
             .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("times") + 1)).alias("more_logs")))
