@@ -31,7 +31,7 @@ from barometer.llm.columns import stored, table
 END = 1
 GRAIN = 64
 #: Pieces of one length that are ranked in one task.
-RANKED = 100_000
+RANKED = 5_000
 
 #: The split pattern of byte-level BPE vocabularies of this family.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
