@@ -75,7 +75,7 @@ def _levels(digests: pa.Array) -> np.ndarray:
     return np.hstack([raw[:, :1], quartiles.reshape(len(digests), BUCKETS)]).astype(np.int16)
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(T.DoubleType())
 def likeness(one: pa.Array, two: pa.Array) -> pa.Array:
     """Likeness of two digests: 1 for equal ones, 0 for those as far apart as unrelated texts.
 

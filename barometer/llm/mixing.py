@@ -264,8 +264,7 @@ def scored(texts: DataFrame, model: MixingModel, common: dict[bytes, int]) -> Da
                 cost[~held] = price[back]
                 place, held = known.enter(new)
                 known.values[place[held]] = price[held]
-                sums = np.append(0.0, np.cumsum(cost))
-                score.append(sums[ends] - sums[starts])
+                score.append(np.add.reduceat(np.append(cost, 0.0), np.stack([starts, ends], 1).ravel())[::2])
                 size.append(ends - starts - 1)
             facts = []
             for text in batch.column(at):

@@ -183,8 +183,8 @@ def with_component(marked: DataFrame, key: str, mark: str, into: str, radius: in
     marks = stored(marked.groupBy(F.col(mark).alias("mark")).agg(F.min(key).alias("first")), "marks")
     roots = components(linked(marks, radius)).select(F.col("node").alias("mark"), "root")
     rooted = marks.join(roots, "mark", "left").withColumn("root", F.coalesce("root", "mark"))
-    least = rooted.groupBy("root").agg(F.min("first").alias(into))
-    named = rooted.join(least, "root").select(F.col("mark").alias(mark), into)
+    least = rooted.groupBy("root").agg(F.min("first").alias("least"))
+    named = rooted.join(least, "root").select(F.col("mark").alias(mark), F.col("least").alias(into))
     return marked.join(named, mark)
 
 

@@ -86,7 +86,7 @@ class ToxicityModel:
                 total[first:last] += np.diff(np.append(0.0, np.cumsum(value, dtype=np.float64))[ends])
                 seen[first:last] += np.diff(np.append(0, np.cumsum(inside, dtype=np.int64))[ends])
             first = last
-        odds = np.clip(self.bias + total / np.maximum(seen, 1), -50, 50)
+        odds = np.clip((self.bias + total / np.maximum(seen, 1)).round(9), -50, 50)  # alike wherever a text lies in its batch
         return 1 / (1 + np.exp(-odds))
 
 
