@@ -140,7 +140,9 @@ def archive_reading(text: Column, payload: Column) -> Column:
         as_integer(payload["Humidity"]).alias("Humidity"),
         as_string(payload["CreationTime"]).alias("CreationTime"),
     )
-    lenient = F.from_json(text, READING)
+    loose, names = F.from_json(text, READING), F.from_json(text, "CityName VARIANT, CreationTime VARIANT")
+    lenient = F.struct(as_string(names["CityName"]).alias("CityName"), loose["Temperature"].alias("Temperature"),
+                       loose["Humidity"].alias("Humidity"), as_string(names["CreationTime"]).alias("CreationTime"))
     empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in READING.fields])
     return (F.when(payload_is_object(text, payload), strict)
             .when(opens_object(text), lenient)

@@ -98,9 +98,9 @@ def archive_file_scan(spark: SparkSession, folder: str,
 
 def stored_source_fallback(spark: SparkSession, folder: str,
                            table: str = "weather_db.weather_detail_ext") -> DataFrame:
-    """Archive rows from the catalog table, else from the part files, with the branch used."""
+    """All archive rows from the folder's catalog table, else from its part files, with the branch used."""
     listing = archive_listing(spark, folder)
-    rows, branch = read_archive(spark, table=table, files=listing)
+    rows, branch = read_archive(spark, table=table, files=listing, within=folder)
     return rows.withColumn("source", F.lit(branch))
 
 

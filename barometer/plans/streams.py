@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from barometer import presets
 from barometer.functions.clock import local_text
@@ -19,26 +20,30 @@ from barometer.functions.names import canonical_city
 from barometer.operators.board import watched
 from barometer.operators.latest import latest_by
 from barometer.operators.messages import ARRIVAL
-from barometer.session import new_work_dir, pin_utc
+from barometer.session import is_directory, new_work_dir, pin_utc
 from barometer.sources.topic import topic_stream
 from barometer.streaming import aggregates
 from barometer.streaming.archive_job import ArchiveLayout, await_all, read_ledger, start_archive_job
 from barometer.streaming.live_state import LiveState, start_live_state
 from barometer.streaming.runner import run_available
-from barometer.streaming.versioned import VersionedTables
+from barometer.streaming.versioned import VersionedTables, read_if_present
 
 WATCHED = [name for name, _ in presets.WATCHLIST]
 
 
 def _envelopes(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                **kwargs) -> DataFrame:
-    """The topic as a file stream: every file named topic_messages.parquet under ``folder``.
+    """The topic as a file stream: the part files of the directory topic_messages.parquet,
+    or else every file of that name under ``folder``.
 
     ``max_files_per_trigger`` cuts a topic stored as several segment files
     into one micro-batch per segment (or group of segments).
     """
     pin_utc(spark)
-    return topic_stream(spark, "files", path=folder, glob="topic_messages.parquet",
+    path, glob = folder, "topic_messages.parquet"
+    if is_directory(spark, f"{folder}/{glob}"):
+        path, glob = f"{folder}/{glob}", "*.parquet"
+    return topic_stream(spark, "files", path=path, glob=glob,
                         max_files_per_trigger=max_files_per_trigger, **kwargs)
 
 
@@ -143,9 +148,8 @@ def stream_hourly_counts(spark: SparkSession, folder: str, max_files_per_trigger
          .foreachBatch(aggregates.append_changes(f"{root}/changes"))
          .option("checkpointLocation", f"{root}/checkpoint"))
     run_available(w)
-    try:
-        log = spark.read.parquet(f"{root}/changes")
-    except Exception:
+    log = read_if_present(spark, f"{root}/changes", StructType([*aggregate.schema, StructField("batch", LongType())]))
+    if log is None:
         # A topic without any reading with an event time changes no key.
         return spark.createDataFrame([], aggregate.schema)
     latest = latest_by(log, ["city", "hour"], ["batch"], ["readings", "mean_temperature"])

@@ -11,6 +11,8 @@ table for SQL users.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -23,8 +25,8 @@ from barometer import presets, schemas
 # makes that distinction, since no archive field holds a bare NUL.
 CSV_OPTIONS = {"quote": '"', "escape": "\\", "nullValue": "\u0000", "mode": "PERMISSIVE"}
 
-# A quoted CSV field, escapes included.
-_QUOTED_FIELD = r'"(?:[^"\\]|\\.)*"'
+# A quoted CSV field, escapes included.  Possessive, so long fields need no stack.
+_QUOTED_FIELD = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def read_archive_listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +52,7 @@ def file_kind(path: Column) -> Column:
 def file_lines(content: Column) -> Column:
     """Array of the lines of a file; a final newline ends the last line."""
     text = content.cast("string")
-    body = F.regexp_replace(text, r"\n$", "")
+    body = F.regexp_replace(text, r"\n\z", "")
     return F.when(F.length(content) == 0, F.array().cast("array<string>")).otherwise(
         F.split(body, "\n", -1))
 
@@ -110,8 +112,7 @@ def scan_part_files(files: DataFrame, max_files: int | None = presets.MAX_ARCHIV
     "Last" is by full path text by default, as the dashboard sorts names;
     part names carry a random id, so ``newest_by="modificationTime"`` picks
     the files written last instead.  The cap is applied to candidates before
-    usability.  Only paths travel to pick the newest files; the chosen set,
-    at most ``max_files`` strings, is broadcast back to the listing.
+    usability.  Only paths travel to pick the newest files.
     """
     if newest_by not in ("path", "modificationTime"):
         raise ValueError(f"newest_by must be 'path' or 'modificationTime', not {newest_by!r}")
@@ -119,7 +120,7 @@ def scan_part_files(files: DataFrame, max_files: int | None = presets.MAX_ARCHIV
     if max_files is not None:
         order = [F.col(newest_by).desc(), F.col("path").desc()]
         newest = candidates.select("path", "modificationTime").orderBy(*order).limit(max_files).select("path")
-        candidates = candidates.join(F.broadcast(newest), "path", "left_semi")
+        candidates = candidates.join(newest, "path", "left_semi")
     return part_file_rows(candidates)
 
 
@@ -153,28 +154,43 @@ def _sql_escape(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'").replace("\u0000", "\\u0000")
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """Folder of a catalog table's files; empty for a view."""
+    found = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+    return found["data_type"] if found else ""
+
+
+def _lies_in(path: str, folder: str) -> bool:
+    plain = [re.sub(r"^file:/+", "/", text).rstrip("/") + "/" for text in (path, folder)]
+    return plain[0].startswith(plain[1])
+
+
 def read_archive(
     spark: SparkSession,
     *,
     table: str | None = "weather_db.weather_detail_ext",
     folder: str | None = None,
     files: DataFrame | None = None,
-    top_k: int | None = presets.TABLE_TOP_K,
-    max_files: int | None = presets.MAX_ARCHIVE_FILES,
+    top_k: int | None = None,
+    max_files: int | None = None,
+    within: str | None = None,
 ) -> tuple[DataFrame, str]:
     """Archive rows from the catalog table, else from the part files.
 
     Table errors surface lazily, so the table is probed with a one-row read;
     any error switches to the files.  An empty table is an answer, not an
-    error.  The table branch keeps the ``top_k`` newest rows by CreationTime
-    text, as the dashboard does; the file branch reads the last
-    ``max_files`` part files of ``folder`` (or of the listing ``files``).
+    error.  All rows are read, unless the caller asks for the ``top_k`` newest
+    rows of the table by CreationTime text, or the last ``max_files`` part
+    files of ``folder`` (or of the listing ``files``).  With ``within``, only a
+    table whose files lie in that folder is read.
     Returns the rows and the branch used, ``"table"`` or ``"files"``.
     """
     if table is not None:
         try:
             rows = spark.table(table).select(*presets.ARCHIVE_COLUMNS)
             rows.limit(1).collect()
+            if within is not None and not _lies_in(table_location(spark, table), within):
+                rows = None
         except Exception:
             # A missing table, a broken metastore or unreadable files: use the files.
             rows = None

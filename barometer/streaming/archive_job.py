@@ -76,12 +76,15 @@ def start_archive_job(
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query to finish and re-raise the first failure."""
-    for q in queries:
-        q.awaitTermination()
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
+    """Wait until every query has finished; when one fails, stop the others and re-raise its failure."""
+    while any(q.isActive for q in queries) and all(q.exception() is None for q in queries):
+        for q in queries:
+            q.awaitTermination(1)
+    failed = next((q.exception() for q in queries if q.exception() is not None), None)
+    if failed is not None:
+        for q in queries:
+            q.stop()
+        raise failed
 
 
 def read_archive_folder(spark: SparkSession, layout: ArchiveLayout) -> DataFrame:

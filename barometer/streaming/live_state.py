@@ -31,7 +31,6 @@ from barometer.operators.messages import (
     decoded,
     with_fields,
 )
-from barometer.operators.partitioning import spread
 from barometer.streaming.versioned import VersionedTables
 
 LIVE_FIELDS = ["CityName", "Temperature", "Humidity", "CreationTime", "CreationDate"]
@@ -105,7 +104,7 @@ class LiveState:
         The batch is decoded once into a narrow cached frame that feeds the
         latest rows, the recent rows and the counters.
         """
-        checked = decode_batch(spread(batch), self.topic).persist()
+        checked = decode_batch(batch, self.topic).persist()
         prev = self.tables.last_committed(before=batch_id)
         rows = checked.where("ok").select(*LIVE_FIELDS, *ARRIVAL)
         latest = latest_by(

@@ -9,11 +9,22 @@ written together are always read together.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """A Parquet folder, or None if it does not exist; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class VersionedTables:
     """Versioned tables under ``root`` on shared storage."""
 
@@ -25,14 +36,17 @@ class VersionedTables:
     def _log(self) -> str:
         return f"{self.root}/_commits"
 
+    def _commits_log(self) -> DataFrame | None:
+        """The commit log, or None before the first commit."""
+        return read_if_present(self.spark, self._log, "version long")
+
     def path(self, version: int, name: str) -> str:
         return f"{self.root}/v={version}/{name}"
 
     def last_committed(self, before: int | None = None) -> int | None:
         """Greatest committed version (below ``before`` when given), or None."""
-        try:
-            log = self.spark.read.parquet(self._log)
-        except Exception:
+        log = self._commits_log()
+        if log is None:
             return None
         if before is not None:
             log = log.where(F.col("version") < before)
@@ -54,8 +68,5 @@ class VersionedTables:
             self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(self._log)
 
     def _has(self, version: int) -> bool:
-        try:
-            log = self.spark.read.parquet(self._log)
-        except Exception:
-            return False
-        return log.where(F.col("version") == version).limit(1).count() > 0
+        log = self._commits_log()
+        return log is not None and log.where(F.col("version") == version).limit(1).count() > 0

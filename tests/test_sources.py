@@ -9,7 +9,14 @@ import pyarrow.parquet as pq
 
 from barometer import presets
 from barometer.plans import boards
-from barometer.sources.archive import read_archive, read_archive_listing
+from barometer.plans.archive_reports import stored_source_fallback
+from barometer.sources.archive import (
+    file_lines,
+    line_fields,
+    read_archive,
+    read_archive_listing,
+    register_archive_table,
+)
 
 
 def _fresh(spark, name):
@@ -71,3 +78,23 @@ def test_auto_mode_falls_back_to_the_archive(spark, small):
     assert {r["source"] for r in got} == {"stored"}
     assert sorted((r["position"], r["CreationTime"]) for r in got) == sorted(
         (r["position"], r["CreationTime"]) for r in want)
+
+
+def test_long_quoted_fields_and_a_blank_last_line(spark):
+    long = '"' + 'a,\\"' * 50_000 + '",1.0,2,t,d'
+    content = f"{long}\nRabat,1.0,2,t,d\n\n".encode()
+    rows = spark.createDataFrame([(bytearray(content),)], "content binary")
+    lines = rows.select(file_lines(rows.content).alias("lines")).first().lines
+    assert len(lines) == 3 and lines[2] == ""
+    assert rows.select(line_fields(file_lines(rows.content)[0])).first()[0] == 5
+
+
+def test_stored_archive_is_whole_after_another_folder_was_registered(spark, data_dir, small):
+    odd = f"{data_dir}/odd"
+    before = stored_source_fallback(spark, small).count()
+    empty = _fresh(spark, "another")
+    spark.createDataFrame([("Rabat,1.0,2,t,d",)], "value string").write.text(empty)
+    register_archive_table(spark, empty)
+    rows = stored_source_fallback(spark, small)
+    assert rows.count() == before > 500 and {row.source for row in rows.select("source").distinct().collect()} == {"files"}
+    assert stored_source_fallback(spark, odd).count() > 0

@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from barometer import schemas
 
+from barometer.plans import streams
 from barometer.sources.tables import read_topic
 from barometer.sources.topic import topic_stream
 from barometer.streaming.archive_job import ArchiveLayout, await_all, read_archive_folder, read_ledger, start_archive_job
@@ -136,3 +137,10 @@ def test_archive_restart_is_exactly_once(spark, small):
     want = {(r["partition"], r["offset"]) for r in topic.where("topic = 'weather_obs'").collect()}
     assert set(keys) == want and max(keys.values()) == 1
     assert read_archive_folder(spark, layout).count() == len(want)
+
+
+def test_a_topic_stored_as_a_directory_streams_like_a_file(spark, small, tmp_path):
+    spark.read.parquet(f"{small}/topic_messages.parquet").repartition(4).write.parquet(f"{tmp_path}/topic_messages.parquet")
+    for query in (streams.stream_city_counts, streams.archive_stream):
+        want, got = (sorted(map(repr, query(spark, folder).collect())) for folder in (small, str(tmp_path)))
+        assert got == want and got
