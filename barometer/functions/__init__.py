@@ -19,8 +19,9 @@ from barometer.functions.payload import (
     field_number,
     field_string,
     field_type,
-    is_json,
+    is_other_json,
     json_kind,
+    payload_field,
     payload_is_object,
     strict_payload,
 )
@@ -28,6 +29,6 @@ from barometer.functions.payload import (
 __all__ = [
     "ambiguous_local_time", "archive_reading", "as_integer", "as_measure", "as_number", "as_string",
     "canonical_city", "decode_text", "event_date", "event_time", "field_number", "field_string",
-    "field_type", "is_json", "json_kind", "local_text", "local_to_utc", "nonexistent_local_time",
-    "payload_is_object", "strict_payload", "strip_unicode",
+    "field_type", "is_other_json", "json_kind", "local_text", "local_to_utc", "nonexistent_local_time",
+    "payload_field", "payload_is_object", "strict_payload", "strip_unicode",
 ]

@@ -14,6 +14,8 @@ Both run inside Spark as built-in expressions; no Python UDF is involved.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,37 +35,40 @@ def decode_text(value: Column) -> Column:
 
 
 # Payload fields read by the live path, typed exactly as JSON values.
-PAYLOAD_SCHEMA = ("CityName VARIANT, Temperature VARIANT, Humidity VARIANT, "
-                  "CreationTime VARIANT, CreationDate VARIANT, _corrupt STRING")
-# Standard JSON only: no single-quoted strings, no NaN or Infinity; a text
-# that does not parse lands in _corrupt.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
-               "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+PAYLOAD_FIELDS = ("CityName", "Temperature", "Humidity", "CreationTime", "CreationDate")
+# Standard JSON only: no single-quoted strings, no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
-def strict_payload(text: Column) -> Column:
-    """The payload fields of a standard JSON object, one struct of variants.
+def strict_payload(text: Column, fields: Sequence[str] = PAYLOAD_FIELDS) -> Column:
+    """``fields`` of a standard JSON object as variants, for ``payload_field`` and ``payload_is_object``.
 
-    One streaming pass of the JSON parser per message; only the fields the
-    live path reads are materialised.
+    The parser stops at the end of a document, whatever follows it.  The text
+    is therefore parsed as the first of two array elements: the second, a
+    marker, is only reached when the text holds one document and no more.
+    One streaming pass per text; only ``fields`` are materialised.
     """
-    return F.from_json(text, PAYLOAD_SCHEMA, STRICT_JSON)
+    schema = ", ".join(f"{name}: VARIANT" for name in [*fields, "_end"])
+    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":true}]')), f"ARRAY<STRUCT<{schema}>>", STRICT_JSON)
 
 
-def closes_object(text: Column) -> Column:
-    """True when the text's last non-blank character is '}'."""
-    return F.rtrim(text, F.lit(JSON_BLANKS)).endswith("}")
+def payload_field(payload: Column, name: str) -> Column:
+    """A field of a ``strict_payload`` as a variant; null when absent."""
+    return F.get(payload, F.lit(0))[name]
 
 
 def payload_is_object(text: Column, payload: Column) -> Column:
-    """True when ``text`` is a standard JSON object, whole, and ``payload`` its fields."""
-    return (opens_object(text) & closes_object(text) & payload.isNotNull()
-            & payload["_corrupt"].isNull())
+    """True when ``text`` is one standard JSON object and no more, and ``payload`` its fields; never null."""
+    whole = (F.size(payload) == 2) & F.get(payload, F.lit(1))["_end"].isNotNull()
+    return F.coalesce(opens_object(text) & whole, F.lit(False))
 
 
-def is_json(text: Column) -> Column:
-    """True when ``text`` is one standard JSON document of any kind."""
-    return F.try_parse_json(text).isNotNull() & (~opens_object(text) | closes_object(text))
+def is_other_json(text: Column) -> Column:
+    """True when ``text`` is one standard JSON document and no more, but not an object; never null."""
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    whole = (F.try_variant_get(pair, "$[1]", "variant").isNotNull()
+             & F.try_variant_get(pair, "$[2]", "variant").isNull())
+    return F.coalesce(~opens_object(text) & whole, F.lit(False))
 
 
 def opens_object(text: Column) -> Column:
@@ -135,10 +140,10 @@ def archive_reading(text: Column, payload: Column) -> Column:
     through ``from_json``.  Anything that is not a JSON object gives nulls.
     """
     strict = F.struct(
-        as_string(payload["CityName"]).alias("CityName"),
-        as_number(payload["Temperature"]).alias("Temperature"),
-        as_integer(payload["Humidity"]).alias("Humidity"),
-        as_string(payload["CreationTime"]).alias("CreationTime"),
+        as_string(payload_field(payload, "CityName")).alias("CityName"),
+        as_number(payload_field(payload, "Temperature")).alias("Temperature"),
+        as_integer(payload_field(payload, "Humidity")).alias("Humidity"),
+        as_string(payload_field(payload, "CreationTime")).alias("CreationTime"),
     )
     loose, names = F.from_json(text, READING), F.from_json(text, "CityName VARIANT, CreationTime VARIANT")
     lenient = F.struct(as_string(names["CityName"]).alias("CityName"), loose["Temperature"].alias("Temperature"),

@@ -17,20 +17,20 @@ from barometer import presets
 from barometer.functions.clock import event_time
 from barometer.functions.names import canonical_city
 from barometer.functions.payload import (
+    PAYLOAD_FIELDS,
     archive_reading,
     as_measure,
     as_string,
     decode_text,
-    is_json,
+    is_other_json,
     kind_of,
-    opens_object,
+    payload_field,
     payload_is_object,
     strict_payload,
 )
 
 MESSAGE_ID = ("partition", "offset")
 ARRIVAL = ("timestamp", "partition", "offset")
-PAYLOAD_FIELDS = ("CityName", "Temperature", "Humidity", "CreationTime", "CreationDate")
 
 
 def _v(name: str) -> Column:
@@ -88,7 +88,7 @@ def with_fields(docs: DataFrame) -> DataFrame:
     builders in ``READING_FIELDS`` then read these staged columns.
     """
     payload = F.col("payload")
-    staged = docs.select("*", *[payload[n].alias(f"_v_{n}") for n in PAYLOAD_FIELDS])
+    staged = docs.select("*", *[payload_field(payload, n).alias(f"_v_{n}") for n in PAYLOAD_FIELDS])
     return staged.select("*", *[kind_of(_v(n)).alias(f"_k_{n}") for n in PAYLOAD_FIELDS])
 
 
@@ -100,7 +100,7 @@ def accepted_flag() -> Column:
 
 def is_accepted(text: Column, payload: Column) -> Column:
     """The acceptance test on a decoded text and its strict payload."""
-    return payload_is_object(text, payload) & (as_string(payload["CityName"]) != "")
+    return payload_is_object(text, payload) & (as_string(payload_field(payload, "CityName")) != "")
 
 
 def keep_accepted(staged: DataFrame, keep: Iterable[str], fields: Iterable[str]) -> DataFrame:
@@ -162,9 +162,9 @@ def value_kind(text: Column, payload: Column, value: Column) -> Column:
     return (F.when(value.isNull(), F.lit("tombstone"))
             .when(text.isNull(), F.lit("bad_utf8"))
             .when(payload_is_object(text, payload),
-                  F.when(F.coalesce(as_string(payload["CityName"]), F.lit("")) == "", F.lit("no_city"))
+                  F.when(F.coalesce(as_string(payload_field(payload, "CityName")), F.lit("")) == "", F.lit("no_city"))
                   .otherwise(F.lit("reading")))
-            .when(is_json(text) & ~opens_object(text), F.lit("not_object"))
+            .when(is_other_json(text), F.lit("not_object"))
             .otherwise(F.lit("not_json")))
 
 

@@ -7,28 +7,28 @@ from pyspark.sql import functions as F
 
 from barometer import presets
 from barometer.functions.clock import local_text
-from barometer.functions.payload import STRICT_JSON, as_number, as_string, kind_of, payload_is_object
+from barometer.functions.payload import as_number, as_string, kind_of, payload_field, payload_is_object, strict_payload
 
 
 # The body fields the poller reads, typed exactly as JSON values.
-BODY_SCHEMA = "name VARIANT, main VARIANT, _corrupt STRING"
+BODY_FIELDS = ("name", "main")
 
 
 def with_outcome(responses: DataFrame) -> DataFrame:
     """Responses with their body fields staged once and the call's outcome.
 
-    One strict ``from_json`` pass per body reads only ``name`` and ``main``
-    (bodies run to kilobytes).  Added columns: ``is_object``, ``_name``,
+    One strict ``from_json`` pass per body reads only ``name`` and ``main``.
+    The bodies themselves, which run to kilobytes, are left out.  Added columns: ``is_object``, ``_name``,
     ``_temp``, ``_hum`` (variants), ``_name_kind`` and ``outcome``.
     """
     body = F.col("body")
-    staged = responses.withColumn("_body", F.from_json(body, BODY_SCHEMA, STRICT_JSON))
+    staged = responses.withColumn("_body", strict_payload(body, BODY_FIELDS))
     staged = staged.select(
         "*",
-        F.coalesce(payload_is_object(body, F.col("_body")), F.lit(False)).alias("is_object"),
-        F.col("_body.name").alias("_name"),
-        F.col("_body.main").alias("_main"),
-    ).drop("_body")
+        payload_is_object(body, F.col("_body")).alias("is_object"),
+        payload_field(F.col("_body"), "name").alias("_name"),
+        payload_field(F.col("_body"), "main").alias("_main"),
+    ).drop("_body", "body")
     staged = staged.select(
         "*",
         kind_of(F.col("_name")).alias("_name_kind"),
@@ -36,7 +36,7 @@ def with_outcome(responses: DataFrame) -> DataFrame:
         F.try_variant_get(F.col("_main"), "$.temp", "variant").alias("_temp"),
         F.try_variant_get(F.col("_main"), "$.humidity", "variant").alias("_hum"),
     )
-    return staged.withColumn("outcome", outcome(F.col("status_code")))
+    return staged.drop("_main").withColumn("outcome", outcome(F.col("status_code")))
 
 
 def is_complete() -> Column:
@@ -63,20 +63,23 @@ def returned_name() -> Column:
 
 
 def unique_responses(responses: DataFrame) -> DataFrame:
-    """One row per response id (a call logged twice is one call)."""
+    """One row per response id (a call logged twice is one call).
+
+    Apply it after ``with_outcome``, so that no bodies are shuffled.
+    """
     return responses.dropDuplicates(["response_id"])
 
 
 def published_readings(responses: DataFrame, zone: str = presets.DISPLAY_ZONE,
                        default: dict = presets.DEFAULT_READING) -> DataFrame:
-    """The reading published for each response, and its JSON message value.
+    """The reading published for each response id, and its JSON message value.
 
     A complete successful response gives its own values; every other outcome
     gives the default reading.  Typed columns hold the measures as doubles
     (non-numbers null); the message carries the measures exactly as sent and
     keeps null fields.
     """
-    r = with_outcome(responses)
+    r = unique_responses(with_outcome(responses))
     ok = F.col("outcome") == "ok"
     stamp = local_text(F.col("fetched_at"), zone)
     default_temp = F.try_parse_json(F.lit(repr(float(default["Temperature"]))))

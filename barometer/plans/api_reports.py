@@ -24,7 +24,7 @@ from barometer.streaming.sinks import write_topic
 
 def extract_response_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Name, temperature and humidity of each successful response, flagging incomplete bodies."""
-    r = with_outcome(unique_responses(responses(spark, folder))).where(F.col("status_code") == 200)
+    r = unique_responses(with_outcome(responses(spark, folder))).where(F.col("status_code") == 200)
     obj = F.col("is_object")
     return r.select(
         "response_id",
@@ -43,7 +43,7 @@ def local_time_stamp(spark: SparkSession, folder: str, zone: str = presets.DISPL
 
 def requested_vs_returned_city(spark: SparkSession, folder: str) -> DataFrame:
     """Requested city versus the name the API returned, with whether both are the same city."""
-    r = with_outcome(unique_responses(responses(spark, folder))).where(F.col("status_code") == 200)
+    r = unique_responses(with_outcome(responses(spark, folder))).where(F.col("status_code") == 200)
     r = r.where(F.col("is_object") & (F.col("_name_kind") == "STRING"))
     pairs = (r.select("requested_city", returned_name().alias("returned_name"))
              .groupBy("requested_city", "returned_name").agg(F.count(F.lit(1)).alias("responses")))
@@ -53,14 +53,14 @@ def requested_vs_returned_city(spark: SparkSession, folder: str) -> DataFrame:
 
 def response_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Daily count of calls by outcome: ok, http_error, no_response, bad_body, incomplete."""
-    r = with_outcome(unique_responses(responses(spark, folder)))
+    r = unique_responses(with_outcome(responses(spark, folder)))
     return (r.groupBy(F.to_date("fetched_at").alias("day"), "outcome")
             .agg(F.count(F.lit(1)).alias("responses")))
 
 
 def default_rows_by_request(spark: SparkSession, folder: str) -> DataFrame:
     """Per requested city, how many published readings were the fixed default reading."""
-    r = with_outcome(unique_responses(responses(spark, folder)))
+    r = unique_responses(with_outcome(responses(spark, folder)))
     agg = r.groupBy("requested_city").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count(F.when(F.col("outcome") != "ok", 1)).alias("defaults"))
@@ -73,7 +73,7 @@ def publish_readings(spark: SparkSession, folder: str, topic_folder: str | None
     The messages are appended to the topic (files transport, keyless); the
     returned frame is the typed view of what was published.
     """
-    r = published_readings(unique_responses(responses(spark, folder)))
+    r = published_readings(responses(spark, folder))
     target = topic_folder or new_work_dir(spark, "published_topic")
     write_topic(r.select(F.lit(None).cast("binary").alias("key"), "value"), target)
     return r.select("response_id", "CityName", "Temperature", "Humidity", "CreationTime", "is_default")
@@ -81,7 +81,7 @@ def publish_readings(spark: SparkSession, folder: str, topic_folder: str | None
 
 def publish_then_archive(spark: SparkSession, folder: str) -> DataFrame:
     """What each API response becomes once published and decoded by the archive job."""
-    published = published_readings(unique_responses(responses(spark, folder)))
+    published = published_readings(responses(spark, folder))
     msgs = published.select(F.col("response_id").alias("offset"),
                             F.lit(0).alias("partition"), "value")
     archived = archive_rows(msgs)

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from barometer import presets
 from barometer.functions.clock import local_text
-from barometer.functions.payload import is_json, opens_object
+from barometer.functions.payload import is_other_json, payload_is_object
 from barometer.operators.latest import latest_by, top_n_by
 from barometer.operators.messages import (
     ARRIVAL,
@@ -69,9 +69,10 @@ def decode_batch(batch: DataFrame, topic: str = presets.TOPIC) -> DataFrame:
     d = with_fields(decoded(batch, topic))
     text = F.col("text")
     ok = F.coalesce(accepted_flag(), F.lit(False))
-    bad = ~F.coalesce(ok | is_json(text), F.lit(False))
+    other = is_other_json(text)
+    bad = ~(payload_is_object(text, F.col("payload")) | other)
     return d.select(*ARRIVAL, ok.alias("ok"), bad.alias("bad"),
-                    (~bad & ~opens_object(text)).alias("non_object"),
+                    other.alias("non_object"),
                     *[READING_FIELDS[f]().alias(f) for f in LIVE_FIELDS])
 
 

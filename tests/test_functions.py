@@ -12,6 +12,8 @@ from barometer.functions import (
     local_to_utc,
     nonexistent_local_time,
 )
+from barometer.plans import api_reports
+from barometer.streaming.live_state import decode_batch
 from barometer.operators.messages import READING_FIELDS, decoded, is_accepted, value_kind, with_fields
 
 
@@ -81,6 +83,15 @@ ODD_VALUES = [
     (b'{"CityName": " "}', "reading"),
     (b'{"CityName": 12}', "no_city"),
     (b'{"CityName": "A"} trailing', "not_json"),
+    (b'{"CityName": "A"} x}', "not_json"),
+    (b'{"CityName": "A"},{"CityName": "B"}', "not_json"),
+    (b'{"CityName": "A"}],[{"CityName": "B"}', "not_json"),
+    (b'{"CityName": "A", "_end": 5} ', "reading"),
+    (b'{"a": 1, "a": 2}', "no_city"),
+    (b'[1] x', "not_json"),
+    (b'7 8', "not_json"),
+    (b'7,8', "not_json"),
+    (b' [1, 2]', "not_object"),
 ]
 
 
@@ -93,6 +104,22 @@ def test_value_kinds(spark):
     assert acc == [k == "reading" for _, k in ODD_VALUES]
 
 
+def test_live_status_counts_the_same_values_as_undecodable(spark):
+    rows = [(v, "weather_obs", 0, k, None) for k, (v, _) in enumerate(ODD_VALUES)]
+    batch = spark.createDataFrame(rows, "value binary, topic string, partition int, offset long, timestamp timestamp")
+    flags = {r["offset"]: (r["ok"], r["bad"], r["non_object"]) for r in decode_batch(batch).collect()}
+    kinds = [k for _, k in ODD_VALUES]
+    assert flags == {at: (k == "reading", k in ("tombstone", "bad_utf8", "not_json"), k == "not_object")
+                     for at, k in enumerate(kinds)}
+
+
+def test_response_bodies_are_not_shuffled(spark, small):
+    for query in (api_reports.extract_response_fields, api_reports.response_error_summary, api_reports.default_rows_by_request):
+        plan = query(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+        copies = [line for line in plan.splitlines() if "Aggregate [response_id" in line]
+        assert copies and not any(" body#" in line for line in copies)
+
+
 def test_live_measures_accept_numeric_strings(spark):
     vals = [b'{"CityName":"A","Temperature":"25.5","Humidity":50.5}',
             b'{"CityName":"A","Temperature":"warm","Humidity":"NaN"}',
