@@ -6,6 +6,11 @@ into ordered buckets (minutes, days), scan inside each bucket with a window
 partitioned by ``(key, bucket)``, and carry state across buckets through a
 small per-bucket summary that is itself scanned per key.  Per-key work is
 then bounded by the bucket size, and the summary by the number of buckets.
+
+The scan and the summary read the same rows.  Spark shuffles them once for
+both if they are partitioned by keys and bucket beforehand and both sides
+need the same columns, so the summary takes the greatest whole row rather
+than the greatest value.  Rows with a null key or bucket are left out.
 """
 
 from __future__ import annotations
@@ -17,6 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+def _with_bucket(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+    """Add ``_bucket``; rows with a null key or bucket go.
+
+    A join drops them anyway, but Spark would push that filter below one
+    side's shuffle only, and the two sides could no longer share it.
+    """
+    df = df.withColumn("_bucket", bucket)
+    for name in [*keys, "_bucket"]:
+        df = df.where(F.col(name).isNotNull())
+    return df
+
+
 def prior_max(
     df: DataFrame,
     keys: Sequence[str],
@@ -31,15 +48,16 @@ def prior_max(
     ``order`` (a truncation of its first column).  Nulls are ignored.
     """
     keys = list(keys)
-    d = df.withColumn("_bucket", bucket).withColumn("_v", value)
+    d = _with_bucket(df, keys, bucket).withColumn("_v", value)
     inside = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    row = F.struct("_v", *[F.col(c) for c in df.columns])
+    summary = d.groupBy(*keys, "_bucket").agg(F.max(row)["_v"].alias("_bmax"))
     d = d.withColumn("_in", F.max("_v").over(inside))
-    summary = d.groupBy(*keys, "_bucket").agg(F.max("_v").alias("_bmax"))
     across = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy("_bucket")
     summary = summary.withColumn(
         "_before", F.max("_bmax").over(across.rowsBetween(Window.unboundedPreceding, -1))
     ).drop("_bmax")
-    joined = d.join(summary, [*keys, "_bucket"], "left")
+    joined = d.join(summary, [*keys, "_bucket"])
     return joined.withColumn(out, F.greatest("_in", "_before")).drop("_bucket", "_v", "_in", "_before")
 
 
@@ -54,7 +72,7 @@ def consecutive_pairs(
     ``df`` must hold distinct (keys, value) rows; ``bucket`` must be monotone in ``value``.
     """
     keys = list(keys)
-    d = df.select(*keys, value).withColumn("_bucket", bucket)
+    d = _with_bucket(df.select(*keys, value), keys, bucket).repartition(*keys, "_bucket")
     inside = Window.partitionBy(*keys, "_bucket").orderBy(value)
     within = (d.withColumn("next", F.lead(value).over(inside))
               .where(F.col("next").isNotNull())
@@ -82,9 +100,9 @@ def sequence_numbers(
     and ``bucket`` monotone in it.
     """
     keys = list(keys)
-    d = df.withColumn("_bucket", bucket)
+    d = _with_bucket(df, keys, bucket).repartition(*keys, "_bucket")
     d = d.withColumn("_n", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order)))
-    sizes = d.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = d.groupBy(*keys, "_bucket").agg(F.max(F.struct("_n", *[F.col(c) for c in df.columns]))["_n"].alias("_size"))
     across = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.withColumn("_start", F.coalesce(F.sum("_size").over(across), F.lit(0))).drop("_size")
     return (d.join(starts, [*keys, "_bucket"])

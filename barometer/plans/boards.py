@@ -182,10 +182,10 @@ def _board_seen_at_refreshes(spark: SparkSession, folder: str) -> DataFrame:
     msgs = r.select("city", *ARRIVAL, payload.alias("v"), F.lit(None).cast("long").alias("refresh_id"))
     probes = _refresh_probes(spark, folder, per_city=True).withColumn(
         "v", F.lit(None).cast(msgs.schema["v"].dataType))
-    both = msgs.unionByName(probes)
+    both = msgs.unionByName(probes).withColumn("minute", F.date_trunc("minute", "timestamp"))
     # Minute buckets bound the work per task even for a city with a third of
     # the traffic; the per-bucket summary carries the board across quiet minutes.
-    scanned = prior_max(both, ["city"], list(ARRIVAL), F.col("v"), F.date_trunc("minute", "timestamp"),
+    scanned = prior_max(both.repartition("city", "minute"), ["city"], list(ARRIVAL), F.col("v"), F.col("minute"),
                         out="seen")
     return scanned.where(F.col("refresh_id").isNotNull() & F.col("seen").isNotNull()).select(
         "refresh_id", "city", "seen")
@@ -221,8 +221,8 @@ def refresh_staleness(spark: SparkSession, folder: str) -> DataFrame:
     r = accepted_readings(topic(spark, folder), [], dedupe=False)
     msgs = r.select(*ARRIVAL, F.col("timestamp").alias("v"), F.lit(None).cast("long").alias("refresh_id"))
     probes = _refresh_probes(spark, folder, per_city=False).withColumn("v", F.lit(None).cast("timestamp"))
-    scanned = prior_max(msgs.unionByName(probes), [], list(ARRIVAL), F.col("v"),
-                        F.date_trunc("minute", "timestamp"), out="last_arrival")
+    both = msgs.unionByName(probes).withColumn("minute", F.date_trunc("minute", "timestamp"))
+    scanned = prior_max(both.repartition("minute"), [], list(ARRIVAL), F.col("v"), F.col("minute"), out="last_arrival")
     age = F.floor((F.unix_micros("timestamp") - F.unix_micros("last_arrival")) / 1_000_000)
     return (scanned.where(F.col("refresh_id").isNotNull())
             .select("refresh_id", "last_arrival", age.cast("long").alias("age_seconds")))

@@ -52,3 +52,16 @@ def test_latest_per_key_aggregates_partially(spark, small):
 def test_copy_removal_is_hash_based(spark, small, plan):
     text = _plan(plan(spark, small))
     assert "HashAggregate" in text and "SortAggregate" not in text
+
+
+@pytest.mark.parametrize("query", [
+    topic_reports.late_arrivals, topic_reports.reading_gaps, topic_reports.offset_gaps,
+    topic_reports.default_reading_streaks, boards.board_as_of_refresh, boards.refresh_staleness, boards.board_flaps])
+def test_ordered_scans_read_the_topic_once(spark, small, query):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = query(spark, small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sum("FileScan" in line and "offset#" in line for line in plan.splitlines()) == 1
