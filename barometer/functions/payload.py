@@ -111,6 +111,11 @@ def as_string(value: Column, kind: Column | None = None) -> Column:
     return F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
 
 
+def as_text(value: Column) -> Column:
+    """A variant's value as text: a string as it is, a number or boolean as written; null for JSON null."""
+    return F.try_variant_get(value, "$", "string")
+
+
 def as_number(value: Column, kind: Column | None = None) -> Column:
     """A variant's value as double when it is a JSON number, else null."""
     kind = kind_of(value) if kind is None else kind
@@ -137,17 +142,18 @@ def archive_reading(text: Column, payload: Column) -> Column:
     ``text`` is the decoded value, ``payload`` its ``strict_payload``.
     Standard JSON objects are typed exactly from the payload's variants;
     texts only the lenient parser accepts (single quotes, bare NaN) go
-    through ``from_json``.  Anything that is not a JSON object gives nulls.
+    through ``from_json``.  Names and times are kept as text, numbers too.
+    Anything that is not a JSON object gives nulls.
     """
     strict = F.struct(
-        as_string(payload_field(payload, "CityName")).alias("CityName"),
+        as_text(payload_field(payload, "CityName")).alias("CityName"),
         as_number(payload_field(payload, "Temperature")).alias("Temperature"),
         as_integer(payload_field(payload, "Humidity")).alias("Humidity"),
-        as_string(payload_field(payload, "CreationTime")).alias("CreationTime"),
+        as_text(payload_field(payload, "CreationTime")).alias("CreationTime"),
     )
     loose, names = F.from_json(text, READING), F.from_json(text, "CityName VARIANT, CreationTime VARIANT")
-    lenient = F.struct(as_string(names["CityName"]).alias("CityName"), loose["Temperature"].alias("Temperature"),
-                       loose["Humidity"].alias("Humidity"), as_string(names["CreationTime"]).alias("CreationTime"))
+    lenient = F.struct(as_text(names["CityName"]).alias("CityName"), loose["Temperature"].alias("Temperature"),
+                       loose["Humidity"].alias("Humidity"), as_text(names["CreationTime"]).alias("CreationTime"))
     empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in READING.fields])
     return (F.when(payload_is_object(text, payload), strict)
             .when(opens_object(text), lenient)

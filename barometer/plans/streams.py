@@ -26,7 +26,7 @@ from barometer.streaming import aggregates
 from barometer.streaming.archive_job import ArchiveLayout, await_all, read_ledger, start_archive_job
 from barometer.streaming.live_state import LiveState, start_live_state
 from barometer.streaming.runner import run_available
-from barometer.streaming.versioned import VersionedTables, read_if_present
+from barometer.streaming.versioned import VersionedTables, read_or_empty
 
 WATCHED = [name for name, _ in presets.WATCHLIST]
 
@@ -148,23 +148,23 @@ def stream_hourly_counts(spark: SparkSession, folder: str, max_files_per_trigger
          .foreachBatch(aggregates.append_changes(f"{root}/changes"))
          .option("checkpointLocation", f"{root}/checkpoint"))
     run_available(w)
-    log = read_if_present(spark, f"{root}/changes", StructType([*aggregate.schema, StructField("batch", LongType())]))
-    if log is None:
-        # A topic without any reading with an event time changes no key.
-        return spark.createDataFrame([], aggregate.schema)
+    log = read_or_empty(spark, f"{root}/changes", StructType([*aggregate.schema, StructField("batch", LongType())]))
     latest = latest_by(log, ["city", "hour"], ["batch"], ["readings", "mean_temperature"])
     return latest.select("city", "hour", "readings", "mean_temperature")
 
 
 def latest_state_upsert(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored table of the latest reading per raw city by event time, upserted per micro-batch."""
+    """A stored table of the latest reading per raw city by event time, upserted per micro-batch.
+
+    Copies of a message cannot change a maximum, so no state is kept to remove them.
+    """
     root = new_work_dir(spark, "upsert")
     tables = VersionedTables(spark, f"{root}/state")
-    stream = _envelopes(spark, folder, max_files_per_trigger).dropDuplicates(["partition", "offset"])
+    stream = _envelopes(spark, folder, max_files_per_trigger)
     w = (stream.writeStream.foreachBatch(aggregates.upsert_latest_by_event_time(tables))
          .option("checkpointLocation", f"{root}/checkpoint"))
     run_available(w)
-    latest = spark.read.parquet(tables.path(tables.last_committed(), "latest"))
+    latest = tables.read("latest", aggregates.UPSERT_ROW)
     return latest.select("CityName", "Temperature", "Humidity", "CreationTime", "partition", "offset")
 
 
@@ -175,13 +175,12 @@ def dedupe_resent_messages(spark: SparkSession, folder: str, max_files_per_trigg
     appended per batch and the final answer is their least arrival.
     """
     root = new_work_dir(spark, "dedupe")
-    stream = _envelopes(spark, folder, max_files_per_trigger).dropDuplicates(["partition", "offset"])
-    changes = aggregates.first_arrival_changes(stream)
+    changes = aggregates.first_arrival_changes(_envelopes(spark, folder, max_files_per_trigger))
     w = (changes.writeStream.outputMode("update")
          .foreachBatch(aggregates.append_changes(f"{root}/changes"))
          .option("checkpointLocation", f"{root}/checkpoint"))
     run_available(w)
-    log = spark.read.parquet(f"{root}/changes")
+    log = read_or_empty(spark, f"{root}/changes", aggregates.FIRST_ARRIVAL)
     final = log.groupBy("value").agg(F.min("first").alias("first"))
     return final.select("first.partition", "first.offset", "first.timestamp", "value")
 
@@ -193,4 +192,5 @@ def quarantine_bad_messages(spark: SparkSession, folder: str, max_files_per_trig
     w = (stream.writeStream.foreachBatch(aggregates.quarantine_writer(f"{root}/tables"))
          .option("checkpointLocation", f"{root}/checkpoint"))
     run_available(w)
-    return spark.read.parquet(f"{root}/tables/quarantine").select("partition", "offset", "reason", "value")
+    quarantine = read_or_empty(spark, f"{root}/tables/quarantine", aggregates.QUARANTINED)
+    return quarantine.select("partition", "offset", "reason", "value")

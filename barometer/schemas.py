@@ -15,6 +15,13 @@ ENVELOPE = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
+# Envelope of a relayed message, with the request that it answers.
+RELAY = T.StructType([
+    *ENVELOPE.fields,
+    T.StructField("request_id", T.LongType()),
+    T.StructField("producer", T.StringType()),
+])
+
 # Typed payload of a reading message, as the archive job decodes it.
 READING = T.StructType([
     T.StructField("CityName", T.StringType()),

@@ -56,6 +56,10 @@ def publish_complete(aggregate: DataFrame, tables: VersionedTables, name: str, c
 
 
 UPSERT_FIELDS = ["CityName", "Temperature", "Humidity", "CreationTime", "event_ts"]
+UPSERT_ROW = ("CityName string, Temperature double, Humidity double, CreationTime string, event_ts timestamp, "
+              "timestamp timestamp, partition int, offset long")
+FIRST_ARRIVAL = "value binary, first struct<timestamp: timestamp, partition: int, offset: long>"
+QUARANTINED = "partition int, offset long, reason string, value binary"
 
 
 def upsert_latest_by_event_time(tables: VersionedTables, name: str = "latest"):
@@ -70,7 +74,7 @@ def upsert_latest_by_event_time(tables: VersionedTables, name: str = "latest"):
         rows = rows.where(F.col("event_ts").isNotNull())
         prev = tables.last_committed(before=batch_id)
         if prev is not None:
-            rows = tables.spark.read.parquet(tables.path(prev, name)).unionByName(rows)
+            rows = tables.read(name, UPSERT_ROW, prev).unionByName(rows)
         merged = latest_by(rows, ["CityName"], ["event_ts", *ARRIVAL],
                            ["Temperature", "Humidity", "CreationTime", "event_ts", *ARRIVAL])
         tables.commit(batch_id, {name: merged})

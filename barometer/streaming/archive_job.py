@@ -10,12 +10,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from barometer import presets, schemas
 from barometer.operators.messages import MESSAGE_ID, archive_rows
 from barometer.streaming.sinks import console_sink, csv_archive_sink
+from barometer.streaming.versioned import read_or_empty
 
 ARCHIVE_COLUMNS = list(presets.ARCHIVE_COLUMNS)
 
@@ -95,7 +96,6 @@ def read_archive_folder(spark: SparkSession, layout: ArchiveLayout) -> DataFrame
 
 
 def read_ledger(spark: SparkSession, layout: ArchiveLayout) -> DataFrame:
-    """The keyed ledger as written, committed files only."""
-    cols = [*MESSAGE_ID, *ARCHIVE_COLUMNS]
-    return spark.read.parquet(layout.ledger).select(*cols).withColumn(
-        "CreationDate", F.col("CreationDate").cast("timestamp"))
+    """The keyed ledger as written, committed files only; no rows before the first message."""
+    schema = T.StructType([schemas.ENVELOPE[c] for c in MESSAGE_ID] + schemas.ARCHIVE_WRITE.fields)
+    return read_or_empty(spark, layout.ledger, schema)

@@ -11,10 +11,16 @@ Arrival order is (timestamp, partition, offset).  A late reading (older
 event time) still replaces a newer one if it arrives later: the live board
 shows what arrived last.  Undecodable messages are counted and reported,
 never fatal; a clean batch clears the error.
+
+``poll_live_state`` also survives a source that cannot be read: the failure is
+kept beside the tables, which stay readable, until a later poll succeeds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,6 +65,8 @@ STATUS = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
+SOURCE = T.StructType([T.StructField("error", T.StringType())])
+
 
 def decode_batch(batch: DataFrame, topic: str = presets.TOPIC) -> DataFrame:
     """Every message of ``topic`` in a batch, decoded once: arrival, flags and live fields.
@@ -96,6 +104,7 @@ class LiveState:
     def __init__(self, spark: SparkSession, root: str, recent_rows: int = presets.RECENT_ROWS,
                  topic: str = presets.TOPIC):
         self.tables = VersionedTables(spark, root)
+        self.polls = VersionedTables(spark, f"{root}/source")
         self.n = recent_rows
         self.topic = topic
 
@@ -152,6 +161,17 @@ class LiveState:
     def status(self) -> DataFrame:
         return self.tables.read("status", STATUS)
 
+    def record_poll(self, error: str | None) -> None:
+        """Keep how the last attempt to read the source ended; None clears an earlier failure."""
+        last = self.polls.last_committed()
+        poll = self.polls.spark.createDataFrame([(error,)], SOURCE)
+        self.polls.commit(0 if last is None else last + 1, {"poll": poll})
+
+    def source_error(self) -> str | None:
+        """Failure of the last attempt to read the source, None if it succeeded or none was made."""
+        poll = self.polls.read("poll", SOURCE).first()
+        return poll["error"] if poll else None
+
 
 def start_live_state(envelopes: DataFrame, state: LiveState, checkpoint: str, *, available_now: bool = False,
                      dedupe: bool = True):
@@ -163,6 +183,20 @@ def start_live_state(envelopes: DataFrame, state: LiveState, checkpoint: str, *,
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
+def poll_live_state(open_stream: Callable[[], DataFrame], state: LiveState, checkpoint: str) -> None:
+    """Fold all that the source holds now into the live state, or record why that failed.
+
+    After a failure the last state stays as it was, and the next poll goes on
+    from the last message processed.
+    """
+    error = None
+    try:
+        start_live_state(open_stream(), state, checkpoint, available_now=True).awaitTermination()
+    except PySparkException as failure:
+        error = str(failure).strip().split("\n")[0] or type(failure).__name__
+    state.record_poll(error)
+
+
 def status_local(status: DataFrame, zone: str = presets.DISPLAY_ZONE) -> DataFrame:
     """Status with the last receive time as local wall-clock text."""
     return status.withColumn("last_received_local", local_text(F.col("last_received_at"), zone))

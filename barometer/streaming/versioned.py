@@ -25,6 +25,12 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType | str) ->
         return None
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A Parquet folder, or no rows of ``schema`` if it does not exist."""
+    found = read_if_present(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
 class VersionedTables:
     """Versioned tables under ``root`` on shared storage."""
 
@@ -53,7 +59,7 @@ class VersionedTables:
         row = log.agg(F.max("version").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
-    def read(self, name: str, schema: StructType, version: int | None = None) -> DataFrame:
+    def read(self, name: str, schema: StructType | str, version: int | None = None) -> DataFrame:
         """Table ``name`` of ``version`` (default: the last committed), empty if none."""
         v = self.last_committed() if version is None else version
         if v is None:

@@ -162,14 +162,16 @@ def file_lines(content):
     return text.split("\n")
 
 
+def usable_rows(file):
+    """Rows of one listed archive file; none unless it is a part file with a line of five fields."""
+    name = file["path"].rsplit("/", 1)[-1]
+    if not re.fullmatch(r"part-.*\.csv", name) or file["length"] == 0:
+        return []
+    lines = file_lines(file["content"])
+    if max((len(split_csv_line(x)) for x in lines), default=0) < 5:
+        return []
+    return [archive_row(x) for x in lines]
+
+
 def part_rows(folder):
-    out = []
-    for r in rows(folder, "archive_files"):
-        name = r["path"].rsplit("/", 1)[-1]
-        if not re.fullmatch(r"part-.*\.csv", name) or r["length"] == 0:
-            continue
-        lines = file_lines(r["content"])
-        if max((len(split_csv_line(x)) for x in lines), default=0) < 5:
-            continue
-        out.extend(archive_row(x) for x in lines)
-    return out
+    return [row for file in rows(folder, "archive_files") for row in usable_rows(file)]

@@ -141,3 +141,11 @@ def test_live_time_and_date_defaults(spark):
     got = d.select(READING_FIELDS["CreationTime"](), READING_FIELDS["CreationDate"]()).collect()
     assert [tuple(r) for r in got] == [("2024-02-30 10:00:00", "2024-02-30"), ("", ""),
                                        ("2024-01-15 13:00:00", "2024-01-14"), ("", "")]
+
+
+def test_archived_names_and_times_keep_numbers_as_text(spark):
+    vals = [b'{"CityName":5,"CreationTime":true}', b"{'CityName':5,'CreationTime':true}",
+            b'{"CityName":5,"CreationTime":true,"Temperature":NaN}', b'{"CityName":null}', b'[5]']
+    df = spark.createDataFrame([(i, i, v) for i, v in enumerate(vals)], "partition int, offset long, value binary")
+    got = {r["offset"]: (r["CityName"], r["CreationTime"]) for r in archive_rows(df).collect()}
+    assert got == {0: ("5", "true"), 1: ("5", "true"), 2: ("5", "true"), 3: (None, None), 4: (None, None)}
