@@ -25,6 +25,12 @@ def watched(rows: DataFrame, spark: SparkSession,
     return rows.join(F.broadcast(watchlist_frame(spark, watchlist)), "city", "inner")
 
 
+def in_watchlist_order(board: DataFrame, watchlist: Sequence[tuple[str, int]] = presets.WATCHLIST) -> DataFrame:
+    """A board sorted by ``position``.  It has one row per watched city at most, so the limit
+    drops nothing; it lets Spark sort without sampling the rows first."""
+    return board.orderBy("position").limit(len(watchlist))
+
+
 def metric_series(board: DataFrame, measures: Sequence[str] = ("Temperature", "Humidity")) -> DataFrame:
     """One row per board row and measure: ``position, CityName, metric, value``."""
     cols = [F.col(m).cast("double").alias(m) for m in measures]

@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from barometer import presets
 from barometer.functions.clock import event_date
 from barometer.functions.names import canonical_city
+from barometer.operators.board import in_watchlist_order
 from barometer.operators.board import metric_series as to_series
 from barometer.operators.board import watched
 from barometer.operators.latest import latest_by
@@ -23,7 +24,7 @@ from barometer.operators.messages import ARRIVAL, accepted_readings
 from barometer.operators.ranking import global_rank
 from barometer.operators.sequences import prior_max
 from barometer.plans.common import archive_listing, refreshes, topic
-from barometer.sources.archive import part_file_rows
+from barometer.sources.archive import part_file_rows, read_archive
 
 WATCHED = [name for name, _ in presets.WATCHLIST]
 LIVE_FIELDS = ["CityName", "city", "Temperature", "Humidity", "CreationTime", "CreationDate"]
@@ -35,9 +36,9 @@ _MAX_LONG = 2**63 - 1
 def _board(rows: DataFrame, spark: SparkSession) -> DataFrame:
     """Join latest rows keyed by canonical ``city`` to the watchlist and project the board."""
     b = watched(rows, spark)
-    return b.select("position", F.col("city").alias("CityName"), "CreationDate", "CreationTime",
-                    F.col("Humidity").cast("double").alias("Humidity"),
-                    F.col("Temperature").cast("double").alias("Temperature"))
+    return in_watchlist_order(b.select(
+        "position", F.col("city").alias("CityName"), "CreationDate", "CreationTime",
+        F.col("Humidity").cast("double").alias("Humidity"), F.col("Temperature").cast("double").alias("Temperature")))
 
 
 def live_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,9 +80,9 @@ def collapse_aliases(spark: SparkSession, folder: str) -> DataFrame:
                            F.col("top.best.Humidity").alias("Humidity"), "aliases")
 
 
-def stored_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of usable archive part files with their canonical city."""
-    rows = part_file_rows(archive_listing(spark, folder))
+def stored_rows(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Archive rows with their canonical city: of the folder's catalog ``table``, else of its usable part files."""
+    rows, _ = read_archive(spark, table=table, files=archive_listing(spark, folder), within=folder)
     return rows.withColumn("city", canonical_city(F.col("CityName")))
 
 
@@ -90,13 +91,14 @@ def _stored_date() -> Column:
     return F.when(F.coalesce(stored, F.lit("")) == "", F.substring("CreationTime", 1, 10)).otherwise(stored)
 
 
-def stored_board(spark: SparkSession, folder: str) -> DataFrame:
+def stored_board(spark: SparkSession, folder: str, table: str | None = "weather_db.weather_detail_ext") -> DataFrame:
     """Greatest-event-time reading of each watched city from the archive, in watchlist order.
 
     Ties go to the greater Temperature, then Humidity, then raw name.  No
-    row cap is applied: every usable part file counts.
+    row cap is applied.  The archive is read through its catalog table, or
+    else from every usable part file.
     """
-    r = stored_rows(spark, folder).where(F.col("city").isin(*WATCHED) & F.col("CreationTime").isNotNull())
+    r = stored_rows(spark, folder, table).where(F.col("city").isin(*WATCHED) & F.col("CreationTime").isNotNull())
     latest = latest_by(r, ["city"], ["CreationTime", "Temperature", "Humidity", "CityName", "CreationDate"],
                        ["CreationTime", "Temperature", "Humidity", "CreationDate"])
     return _board(latest.withColumn("CreationDate", _stored_date()), spark)

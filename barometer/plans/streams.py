@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from barometer import presets
 from barometer.functions.clock import local_text
 from barometer.functions.names import canonical_city
-from barometer.operators.board import watched
+from barometer.operators.board import in_watchlist_order, watched
 from barometer.operators.latest import latest_by
 from barometer.operators.messages import ARRIVAL
 from barometer.session import is_directory, new_work_dir, pin_utc
@@ -116,8 +116,8 @@ def live_board(spark: SparkSession, folder: str, max_files_per_trigger: int | No
     per_city = latest_by(latest.where(F.col("city").isin(*WATCHED)), ["city"], list(ARRIVAL),
                          ["Temperature", "Humidity", "CreationTime", "CreationDate"])
     b = watched(per_city, spark)
-    return b.select("position", F.col("city").alias("CityName"), "CreationDate", "CreationTime",
-                    "Humidity", "Temperature")
+    return in_watchlist_order(b.select("position", F.col("city").alias("CityName"), "CreationDate", "CreationTime",
+                                       "Humidity", "Temperature"))
 
 
 def _complete(spark: SparkSession, aggregate: DataFrame, name: str) -> DataFrame:

@@ -187,10 +187,10 @@ def read_archive(
     """
     if table is not None:
         try:
-            rows = spark.table(table).select(*presets.ARCHIVE_COLUMNS)
-            rows.limit(1).collect()
-            if within is not None and not _lies_in(table_location(spark, table), within):
-                rows = None
+            rows = None
+            if within is None or _lies_in(table_location(spark, table), within):
+                rows = spark.table(table).select(*presets.ARCHIVE_COLUMNS)
+                rows.limit(1).collect()
         except Exception:
             # A missing table, a broken metastore or unreadable files: use the files.
             rows = None

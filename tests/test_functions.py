@@ -12,7 +12,7 @@ from barometer.functions import (
     local_to_utc,
     nonexistent_local_time,
 )
-from barometer.operators.messages import READING_FIELDS, decoded, is_accepted, value_kind, with_fields
+from barometer.operators.messages import READING_FIELDS, archive_rows, decoded, is_accepted, value_kind, with_fields
 from barometer.plans import api_reports
 from barometer.streaming.live_state import decode_batch
 
