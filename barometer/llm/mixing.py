@@ -1,14 +1,15 @@
-"""Log probabilities of texts by logistic mixing of hashed-context bit predictors.
+"""Log probabilities of texts by logistic mixing of bit predictors, one for each length of context.
 
-A lower-cased text is coded byte by byte and each byte bit by bit. For contexts of one to five bytes, a hashed table
-holds how often each bit was 0 and 1 after that context in the training texts. Each count pair is a prediction;
+A lower-cased text is coded byte by byte and each byte bit by bit. For contexts of one to five bytes, it is known exactly
+how often each bit was 0 and 1 after that context in the training texts. Each count pair is a prediction;
 they are mixed in the logistic domain with weights chosen by a gate (the bit's place and how many contexts are known). Weights
 are learned online, by a step after each small batch of predictions, with the predicted occurrence taken out of the
 counts. A last table refines the mixed probability by what came true at that probability before.
 
 All counts cover all training texts. They are gathered as counts of six-byte windows, from which every
-context's counts follow, and only hashed tables of fixed size reach the Spark driver. Scoring also works by window, so a
-window's cost is computed once in a task.
+context's counts follow, and stay in a Spark table that grows with the texts. Windows after the same three bytes meet in one
+task, which holds all counts of their longer contexts; the counts of shorter ones travel with the tasks. So each
+different window is priced once. Texts are scored in parts, each joined with the costs of its different windows.
 
 Beside it stands a word model: token counts with one added. The commonest words travel with the
 tasks, up to a fixed number; the others are joined.
@@ -30,13 +31,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barometer.llm.columns import key_remainder, stored, table, utf8_buffer
+from barometer.llm.columns import fresh, key_remainder, stored, table, utf8_buffer
 
 ORDERS = 5
 END = 0xFF  # no byte of UTF-8
-TABLE_BITS, CACHE_BITS = 22, 21
+SHARED = 2  # lengths of context whose counts travel with the tasks: 2 ** 24 windows of three bytes at most
+CACHE_BITS = 21
 GATES, STEPS = 8 * (ORDERS + 1), 32
-PIECE = 1 << 22
+PIECE, PART, CHUNK = 1 << 22, 1 << 24, 1 << 17
 COMMON_WORDS = 100_000
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
@@ -64,6 +66,15 @@ def windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
         first = last
 
 
+def own_windows(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The windows of ``windows`` that end within a text or after its last byte."""
+    for window, starts, ends in windows(texts):
+        edges = np.zeros(len(window) + 1, np.int8)
+        edges[starts] += 1
+        edges[ends] -= 1
+        yield window[np.cumsum(edges[:-1], dtype=np.int8) > 0]
+
+
 @dataclass
 class WindowTable:
     """Values kept by window, one for each hash; windows whose place is taken are not kept."""
@@ -84,29 +95,40 @@ class WindowTable:
         return place, self.keys[place] == window
 
 
+class ContextCounts:
+    """How often each byte followed each context of one length."""
+
+    def __init__(self, window: np.ndarray, times: np.ndarray, order: int) -> None:
+        self.inside = np.uint64((1 << 8 * (order + 1)) - 1)
+        self.keys, place = np.unique(window & self.inside, return_inverse=True)
+        self.sums = np.append(0.0, np.cumsum(np.bincount(place, times, len(self.keys))))
+
+    def after(self, window: np.ndarray) -> np.ndarray:
+        """For 0 to 8 bits: how often the context of each window was followed by that many first bits of its last byte."""
+        key, out = window & self.inside, np.empty((9, len(window)))
+        for bits in range(9):
+            low = key >> np.uint64(8 - bits) << np.uint64(8 - bits)
+            first, last = np.searchsorted(self.keys, low), np.searchsorted(self.keys, low + np.uint64(1 << 8 - bits))
+            out[bits] = self.sums[last] - self.sums[first]
+        return out
+
+
 @dataclass
 class MixingModel:
-    """Bit counts by hashed context, mixing weights and the refinement table."""
+    """Mixing weights and the refinement table. ``known`` holds, by length of context, what ``ContextCounts.after`` gives."""
 
-    zeros: np.ndarray
-    ones: np.ndarray
     weights: np.ndarray = field(default_factory=lambda: np.full((GATES, ORDERS), 0.3))
     seen: np.ndarray = field(default_factory=lambda: np.zeros((GATES, STEPS + 1, 2)))
 
-    def predictions(self, window: np.ndarray, bit: int, without: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def predictions(self, window: np.ndarray, known: np.ndarray, bit: int, without: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Inputs of the mixer for one bit of each window's last byte, the gate, and the bit itself.
 
         ``without`` takes one occurrence of the window out of the counts.
         """
         truth = (window >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64)
-        inputs, known = np.empty((ORDERS, len(window))), np.zeros(len(window), np.int64)
-        for order, place in enumerate(context_places(window, bit)):
-            zeros, ones = self.zeros[place].astype(float), self.ones[place].astype(float)
-            if without:
-                zeros, ones = np.maximum(zeros - (1 - truth), 0), np.maximum(ones - truth, 0)
-            inputs[order] = np.log((ones + 0.03) / (zeros + 0.03))
-            known += zeros + ones > 0
-        return inputs, bit * (ORDERS + 1) + known, truth
+        total, same = known[:, bit] - without, known[:, bit + 1] - without
+        inputs = np.log((same + 0.03) / (total - same + 0.03)) * (2 * truth - 1)
+        return inputs, bit * (ORDERS + 1) + (total > 0).sum(0), truth
 
     def mixed(self, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
         """The mixed prediction that the bit is 1, in the logistic domain."""
@@ -118,12 +140,12 @@ class MixingModel:
         zeros, ones = self.seen[gate, _step(odds)].T
         return (plain + (ones + 32 * plain) / (zeros + ones + 32)) / 2
 
-    def learn(self, window: np.ndarray, times: np.ndarray, rate: float = 0.02, batch: int = 2048) -> None:
+    def learn(self, window: np.ndarray, times: np.ndarray, known: np.ndarray, rate: float = 0.02, batch: int = 2048) -> None:
         """Online steps over windows that occurred ``times`` times: predict, compare, adjust."""
         for start in range(0, len(window), batch):
             part, weight = window[start : start + batch], times[start : start + batch].astype(float)
             for bit in range(8):
-                inputs, gate, truth = self.predictions(part, bit, without=True)
+                inputs, gate, truth = self.predictions(part, known[..., start : start + batch], bit, without=True)
                 odds = self.mixed(inputs, gate)
                 wrong = (truth - 1 / (1 + np.exp(-odds))) * weight
                 total = np.bincount(gate, weight, GATES)
@@ -131,15 +153,13 @@ class MixingModel:
                 for order in range(ORDERS):
                     self.weights[:, order] += rate * np.bincount(gate, wrong * inputs[order], GATES) / np.maximum(total, 1)
 
-    def costs(self, window: np.ndarray) -> np.ndarray:
+    def costs(self, window: np.ndarray, known: np.ndarray) -> np.ndarray:
         """Log10 probability of each window's last byte after the others."""
         out = np.zeros(len(window))
-        for start in range(0, len(window), 1 << 16):
-            part = window[start : start + (1 << 16)]
-            for bit in range(8):
-                inputs, gate, truth = self.predictions(part, bit)
-                one = self.refined(self.mixed(inputs, gate), gate)
-                out[start : start + len(part)] += np.log10(np.where(truth == 1, one, 1 - one))
+        for bit in range(8):
+            inputs, gate, truth = self.predictions(window, known, bit)
+            one = self.refined(self.mixed(inputs, gate), gate)
+            out += np.log10(np.where(truth == 1, one, 1 - one))
         return out
 
 
@@ -147,15 +167,6 @@ def _step(odds: np.ndarray) -> np.ndarray:
     return np.rint((odds + 12) * (STEPS / 24)).astype(np.int64)
 
 
-def context_places(window: np.ndarray, bit: int) -> Iterator[np.ndarray]:
-    """For each length of context, the table place of a bit of the windows' last byte."""
-    node = (window & np.uint64(0xFF) | np.uint64(0x100)) >> np.uint64(8 - bit)
-    before = window >> np.uint64(8)
-    for order in range(1, ORDERS + 1):
-        context = before & np.uint64((1 << 8 * order) - 1)
-        yield _spread((context << np.uint64(11) | node << np.uint64(3) | np.uint64(order)) * np.uint64(0xD6E8FEB86659FD93), TABLE_BITS).astype(np.int64)
-
-
 def token_key(word: bytes) -> bytes:
     """A word, or its SHA-256 if it is longer than that: what tokens are counted and joined by."""
     return word if len(word) <= 64 else hashlib.sha256(word).digest() + b"\0" * 33
@@ -180,11 +191,7 @@ def counts(texts: DataFrame) -> DataFrame:
             if len(words) > 1_000_000:
                 yield out([token_key(word) for word in words], None, list(words.values()))
                 words.clear()
-            for window, starts, ends in windows(batch.column(0)):
-                edges = np.zeros(len(window) + 1, np.int8)
-                edges[starts] += 1
-                edges[ends] -= 1
-                window = window[np.cumsum(edges[:-1], dtype=np.int8) > 0]
+            for window in own_windows(batch.column(0)):
                 place, held = known.place(window)
                 known.values += np.bincount(place[held], minlength=1 << CACHE_BITS)
                 new, times = np.unique(window[~held], return_counts=True)
@@ -200,45 +207,79 @@ def counts(texts: DataFrame) -> DataFrame:
             .groupBy("token", "window").agg(F.sum("times").alias("times")))
 
 
-def bit_counts(windows_: DataFrame) -> np.ndarray:
-    """How often each place of the context table was followed by a 0 and by a 1, from windows and their times."""
+def in_parts(texts: DataFrame, row: str, part: str) -> DataFrame:
+    """``texts`` plus ``part``, which neighbours of about ``PART`` bytes share, and the part's different windows in its first row."""
 
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, 1 << TABLE_BITS))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            window, times = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
-            for bit in range(8):
-                truth = (window >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
-                for place in context_places(window, bit):
-                    np.add.at(total[0], place[~truth], times[~truth])
-                    np.add.at(total[1], place[truth], times[truth])
-        used = np.flatnonzero(total.any(0))
-        for start in range(0, len(used), 1 << 18):
-            part = used[start : start + (1 << 18)]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *(pa.array(row[part]) for row in total)], names=["place", "zeros", "ones"])
-
-    found = (windows_.mapInArrow(bits, "place int, zeros double, ones double").groupBy("place")
-             .agg(F.sum("zeros").cast("float"), F.sum("ones").cast("float")).toArrow())  # at most 2 ** TABLE_BITS rows
-    out = np.zeros((2, 1 << TABLE_BITS), np.float32)
-    for row in (0, 1):
-        out[row, found[0].to_numpy()] = found[row + 1].to_numpy()
-    return out
-
-
-def train(windows_: DataFrame) -> MixingModel:
-    """Fill the bit counts from windows and their times, then learn mixing and refinement over the same windows."""
-    model = MixingModel(*bit_counts(windows_))
+            _, bounds = utf8_buffer(batch.column(at))
+            firsts = np.unique(bounds[:-1] // PART, return_index=True)[1].tolist()
+            for first, last in zip(firsts, [*firsts[1:], batch.num_rows], strict=True):
+                own = batch.slice(first, last - first)
+                found = np.unique(np.concatenate([np.unique(window) for window in own_windows(own.column(at))])).astype(np.int64)
+                ends = np.full(own.num_rows + 1, len(found), np.int32)
+                ends[0] = 0
+                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(np.full(own.num_rows, own.column(key)[0].as_py())),
+                                                  pa.ListArray.from_arrays(pa.array(ends), pa.array(found))], names=schema.names)
+
+    at, key = texts.columns.index("text"), texts.columns.index(row)
+    schema = T.StructType([*texts.schema, T.StructField(part, T.LongType()), T.StructField(part + "_windows", T.ArrayType(T.LongType()))])
+    return texts.mapInArrow(cut, schema)
+
+
+def by_context(windows_: DataFrame) -> DataFrame:
+    """Windows and times, with all windows after the same three bytes in one task and next to each other."""
+    near = F.xxhash64(F.col("window").bitwiseAND(F.lit(0xFFFFFF00)))
+    return windows_.select("window", "times", near.alias("near")).repartition("near").sortWithinPartitions("near", "window")
+
+
+def with_counts(batches: Iterator[pa.RecordBatch], short: list[ContextCounts]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """From batches of ``by_context``: windows, their times, and how often their contexts led to their last byte's bits."""
+
+    def counted(window: np.ndarray, times: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        every = [*short, *(ContextCounts(window, times, order) for order in range(SHARED + 1, ORDERS + 1))]
+        mixed = np.argsort(_spread(window, 32), kind="stable")  # learning needs neighbours that differ
+        for start in range(0, len(window), CHUNK):
+            own = mixed[start : start + CHUNK]
+            yield window[own], times[own], np.stack([order.after(window[own]) for order in every])
+
+    kept, size, wanted = [], 0, CHUNK
+    for batch in batches:
+        kept.append(np.stack([column.to_numpy() for column in batch.columns]))
+        size += batch.num_rows
+        if size >= wanted:
+            rows = np.concatenate(kept, 1)
+            end = int(np.searchsorted(rows[2], rows[2, -1]))  # the last context may go on in the next batch
+            if end:
+                yield from counted(rows[0, :end].view(np.uint64), rows[1, :end])
+            kept, size = [rows[:, end:]], size - end
+            wanted = max(CHUNK, 2 * size)
+    if size:
+        rows = np.concatenate(kept, 1)
+        yield from counted(rows[0].view(np.uint64), rows[1])
+
+
+def short_contexts(windows_: DataFrame) -> list[ContextCounts]:
+    """The counts of the contexts of one byte up to ``SHARED``."""
+    short = F.col("window").bitwiseAND(F.lit((1 << 8 * (SHARED + 1)) - 1)).alias("window")
+    found = windows_.filter("times > 0").groupBy(short).agg(F.sum("times")).toArrow()
+    window, times = found[0].to_numpy().astype(np.uint64), found[1].to_numpy()
+    return [ContextCounts(window, times, order) for order in range(1, SHARED + 1)]
+
+
+def train(windows_: DataFrame, short: list[ContextCounts]) -> MixingModel:
+    """Learn mixing and refinement over all windows that occur in the training texts."""
+    model = MixingModel()
 
     def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = 0
-        own = MixingModel(model.zeros, model.ones)
-        for batch in batches:
-            own.learn(batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy())
-            rows += batch.num_rows
+        rows, own = 0, MixingModel()
+        for window, times, known in with_counts(batches, short):
+            own.learn(window, times, known)
+            rows += len(window)
         yield pa.RecordBatch.from_arrays([pa.array([float(rows)]), pa.array([own.weights.ravel().tolist()]), pa.array([own.seen.ravel().tolist()])],
                                          names=["rows", "weights", "seen"])
 
-    parts = (windows_.mapInArrow(learned, "rows double, weights array<double>, seen array<double>").filter("rows > 0")
+    parts = (by_context(windows_.filter("times > 0")).mapInArrow(learned, "rows double, weights array<double>, seen array<double>").filter("rows > 0")
              .select("rows", F.posexplode(F.concat(F.transform("weights", lambda w: w * F.col("rows")), "seen")).alias("place", "value"))
              .groupBy("place").agg(F.sum("value"), F.sum("rows")).orderBy("place").toArrow())
     if len(parts):
@@ -248,42 +289,48 @@ def train(windows_: DataFrame) -> MixingModel:
     return model
 
 
-def scored(texts: DataFrame, model: MixingModel, common: dict[bytes, int]) -> DataFrame:
-    """``texts`` (with column ``text``, which goes) plus score, n_bytes, n_tokens, and of the common tokens n_known and logs; the rest in ``rare``."""
+def window_costs(windows_: DataFrame, short: list[ContextCounts], model: MixingModel) -> DataFrame:
+    """The log10 probability of each window's last byte after the others: window, cost."""
+
+    def priced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for window, _, known in with_counts(batches, short):
+            yield pa.RecordBatch.from_arrays([pa.array(window.view(np.int64)), pa.array(model.costs(window, known))], names=["window", "cost"])
+
+    return by_context(windows_).mapInArrow(priced, "window long, cost double")
+
+
+def scored(texts: DataFrame, costs: DataFrame, part: str, common: dict[bytes, int]) -> DataFrame:
+    """``texts`` (with columns ``text`` and ``part``, which go) plus score, n_bytes, n_tokens, and of the common tokens n_known and logs; the rest in ``rare``.
+
+    ``costs`` holds the cost of each window of each part.
+    """
+    logs = {word: float(np.log10(times + 1)) for word, times in common.items()}
+
+    def measured(rows: pa.Table, prices: pa.Table) -> pa.Table:
+        own = rows.column("text").cast(pa.large_string()).combine_chunks()
+        window = prices.column("window").to_numpy()
+        order = np.argsort(window)
+        keys, values = window[order].view(np.uint64), prices.column("cost").to_numpy()[order]
+        score, size, facts = [], [], []
+        for window, starts, ends in windows(own):
+            cost = values[np.minimum(np.searchsorted(keys, window), len(keys) - 1)]
+            score.append(np.add.reduceat(np.append(cost, 0.0), np.stack([starts, ends], 1).ravel())[::2])
+            size.append(ends - starts - 1)
+        for text in own:
+            words = (text.as_py() or "").encode().lower().split()
+            words.append(b"")
+            found = [logs.get(word) for word in words]
+            rare = [token_key(word) for word, log in zip(words, found, strict=True) if log is None] if None in found else []
+            facts.append((len(words), len(words) - len(rare), sum(filter(None, found)), rare))
+        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()))
+        new_columns = [pa.array(np.concatenate(score)), pa.array(np.concatenate(size)), *(pa.array(c, k) for c, k in zip(zip(*facts, strict=True), kinds, strict=True))]
+        return pa.Table.from_arrays([*rows.drop_columns(["text", part]).columns, *new_columns], names=names)
 
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WindowTable()
-        logs = {word: float(np.log10(times + 1)) for word, times in common.items()}
-        for batch in batches:
-            score, size = [], []
-            for window, starts, ends in windows(batch.column(at)):
-                place, held = known.place(window)
-                cost = known.values[place]
-                new, back = np.unique(window[~held], return_inverse=True)
-                price = model.costs(new)
-                cost[~held] = price[back]
-                place, held = known.enter(new)
-                known.values[place[held]] = price[held]
-                score.append(np.add.reduceat(np.append(cost, 0.0), np.stack([starts, ends], 1).ravel())[::2])
-                size.append(ends - starts - 1)
-            facts = []
-            for text in batch.column(at):
-                words = (text.as_py() or "").encode().lower().split()
-                words.append(b"")
-                found = [logs.get(word) for word in words]
-                rare = [token_key(word) for word, log in zip(words, found, strict=True) if log is None] if None in found else []
-                facts.append((len(words), len(words) - len(rare), sum(filter(None, found)), rare))
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()))
-            new_columns = [pa.array(np.concatenate(score)), pa.array(np.concatenate(size)), *(pa.array(c, k) for c, k in zip(zip(*facts, strict=True), kinds, strict=True))]
-            kept = [column for place, column in enumerate(batch.columns) if place != at]
-            yield pa.RecordBatch.from_arrays([*kept, *new_columns], names=names)
-
-    at = texts.columns.index("text")
     more = (("score", T.DoubleType()), ("n_bytes", T.LongType()), ("n_tokens", T.LongType()), ("n_known", T.LongType()),
             ("logs", T.DoubleType()), ("rare", T.ArrayType(T.BinaryType())))
-    schema = T.StructType([*texts.drop("text").schema, *(T.StructField(*column) for column in more)])
+    schema = T.StructType([*texts.drop("text", part).schema, *(T.StructField(*column) for column in more)])
     names = schema.names
-    return texts.mapInArrow(measured, schema)
+    return texts.groupBy(part).cogroup(costs.groupBy(part)).applyInArrow(measured, schema)
 
 
 def score_texts(texts: DataFrame, training: DataFrame) -> DataFrame:
@@ -291,9 +338,15 @@ def score_texts(texts: DataFrame, training: DataFrame) -> DataFrame:
     found = stored(counts(training), "counts")
     tokens = found.filter("token is not null").select("token", "times")
     total = tokens.agg(F.sum("times").alias("all"), F.count("*").alias("distinct")).first()
-    model = train(found.filter("window is not null").select("window", "times"))
+    part = fresh(texts, "part")
+    parts = stored(in_parts(texts.withColumn("row", F.monotonically_increasing_id()), "row", part), "parts")
+    asked = parts.select(F.col(part).alias(part), F.explode(part + "_windows").alias("window"))
+    every = stored(found.filter("window is not null").select("window", "times").union(asked.select("window", F.lit(0).cast("long")))
+                   .groupBy("window").agg(F.sum("times").alias("times")), "windows")
+    short = short_contexts(every)
+    costs = asked.join(window_costs(every, short, train(every, short)), "window")
     common = dict(zip(*(column.to_pylist() for column in tokens.orderBy(F.desc("times"), "token").limit(COMMON_WORDS).toArrow().columns), strict=True))
-    rows = stored(scored(texts.withColumn("row", F.monotonically_increasing_id()), model, common), "scores")
+    rows = stored(scored(parts.drop(part + "_windows"), costs, part, common), "scores")
     rare = (rows.select("row", F.explode("rare").alias("token")).join(tokens, "token")
             .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("times") + 1)).alias("more_logs")))
     size = (total["all"] or 0) + total["distinct"] + 1
