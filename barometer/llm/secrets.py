@@ -17,6 +17,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,8 +42,11 @@ SENSITIVE = {
 
 OPERATOR = re.compile(r"=>|:=|[=!<>:]=+|::|:(?=//)|[=:]")
 NOT_ASSIGNED = ("==", "===", "!=", "!==", "<=", ">=", "::", ":")
+LONGEST_NAME = 100
 NAME = re.compile(r"""([A-Za-z_$][\w$.-]{0,99})["']?\]?[ \t]{0,8}\Z""")
-OPERAND = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.){0,4096})"|'((?:[^'\\\n]|\\.){0,4096})'|([^\s"'`,;(){}\[\]<>+&]{1,4096}))""")
+BLANK = re.compile(r"[ \t]*+")
+#: What may stand in a literal, by the quote that opens it; without one, up to a space or a sign.
+INSIDE = {'"': re.compile(r"""(?:[^"\\\n]|\\.)*+"""), "'": re.compile(r"""(?:[^'\\\n]|\\.)*+"""), "": re.compile(r"""[^\s"'`,;(){}\[\]<>+&]*+""")}
 JOIN = re.compile(r"[ \t]*(?:\+|\.\.|&|(?=[\"']))")
 REFERENCE = re.compile(r"[A-Za-z_$][\w$]*(?:\.[A-Za-z_$][\w$]*)*\Z")
 PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
@@ -63,44 +67,75 @@ def strength(literal: str) -> float:
     return min(1.0, bits / 28)
 
 
-def assignments(text: str) -> Iterator[tuple[str, list[tuple[int, int]], list[str]]]:
-    """Each assigned name with the spans of its literals and the names that it is set from."""
+@dataclass
+class Operands:
+    """The literals and names that follow assignments in a text, each read once however many assignments lead to it."""
+
+    text: str
+    known: dict[int, tuple[int, int, int | None] | None] = field(default_factory=dict)
+    last: dict[str, tuple[int, int]] = field(default_factory=dict)
+
+    def end(self, quote: str, at: int) -> int:
+        """Where the literal ends whose content starts at ``at``; all places inside one literal share its end."""
+        start, end = self.last.get(quote, (0, -1))
+        if not start <= at <= end:
+            start, end = self.last[quote] = at, INSIDE[quote].match(self.text, at).end()
+        return end
+
+    def read(self, place: int) -> tuple[int, int, int | None] | None:
+        """Start and end of the operand at a place, and the place of the one joined to it."""
+        if place not in self.known:
+            self.known[place] = self._parsed(place)
+        return self.known[place]
+
+    def _parsed(self, place: int) -> tuple[int, int, int | None] | None:
+        start = BLANK.match(self.text, place).end()
+        quote = self.text[start : start + 1] if self.text.startswith(('"', "'"), start) else ""
+        start += len(quote)
+        end = self.end(quote, start)
+        if not self.text.startswith(quote, end) or not quote and start == end:
+            return None
+        joined = JOIN.match(self.text, end + len(quote))
+        return start, end, joined and joined.end()
+
+
+def assignments(text: str) -> Iterator[tuple[str, int]]:
+    """Each assigned name with the place after its sign."""
     for sign in OPERATOR.finditer(text):
         if sign[0] in NOT_ASSIGNED and text.startswith("//", sign.end()) or sign[0] in NOT_ASSIGNED[:-1]:
             continue
         name = NAME.search(text[max(0, sign.start() - 112) : sign.start()])
-        if not name:
-            continue
-        literals, names, at = [], [], sign.end()
-        while operand := OPERAND.match(text, at):
-            group = operand.lastindex
-            if group == 3 and REFERENCE.match(operand[3]):
-                names.append(operand[3])
-            literals.append(operand.span(group))
-            joined = JOIN.match(text, operand.end())
-            if not joined or len(literals) == 64:
-                break
-            at = joined.end()
-        yield name[1], literals, names
+        if name:
+            yield name[1], sign.end()
 
 
 def assigned_secrets(text: str, least: float = 0.5) -> list[Span]:
     """Literals that sensitive names are set to, directly or through other names."""
-    found = list(assignments(text))
-    score: dict[str, float] = {}
-    sources: dict[str, list[str]] = {}
-    for name, _, names in found:
-        score[name] = sensitivity(name)
-        sources.setdefault(name, []).extend(names)
-    for name in sorted(score, key=score.get, reverse=True):  # strongest first, so each name is settled once
+    places: dict[str, list[int]] = {}
+    for name, place in assignments(text):
+        places.setdefault(name, []).append(place)
+    score = {name: sensitivity(name) for name in places}
+    operands, reached = Operands(text), {}
+    for name in sorted(score, key=score.get, reverse=True):  # strongest first, so each name and operand is settled once
         todo, value = [name], score[name]
         while value >= least and todo:
-            for source in sources.get(todo.pop(), ()):
-                if score.get(source, 1.0) < value:
-                    score[source] = value
-                    todo.append(source)
-    return sorted({(start, end, "literal") for name, literals, names in found if score[name] >= least
-                   for start, end in literals if text[start:end] not in score and score[name] * strength(text[start:end]) >= least})
+            for place in places[todo.pop()]:
+                while place is not None and place not in reached and (operand := operands.read(place)):
+                    start, end, after = operand
+                    reached[place] = start, end, value
+                    if end - start <= LONGEST_NAME and score.get(text[start:end], 1.0) < value and REFERENCE.match(text, start, end) and text[start - 1] not in "\"'":
+                        score[text[start:end]] = value
+                        todo.append(text[start:end])
+                    place = after
+    return sorted({(start, end, "literal") for start, end, value in reached.values()
+                   if (end - start > LONGEST_NAME or text[start:end] not in score) and value * strength_within(text, start, end) >= least})
+
+
+def strength_within(text: str, start: int, end: int, size: int = 256) -> float:
+    """``strength`` of a stretch of text. More letters never weaken a literal, so reading stops where it is full."""
+    while (found := strength(text[start : min(end, start + size)])) < 1 and start + size < end:
+        size *= 4
+    return found
 
 
 def secrets(text: str | None) -> list[Span]:
