@@ -2,7 +2,7 @@
 
 Two readings are joined. Fixed patterns find well-known shapes: a value after a word such as
 ``password``, access key ids and long runs of hex digits. A small lexer then reads assignments
-(``name = "text"``, ``name: text``, ``"name": "text"``, ``call(name="a" + other)``) as pairs of a name and its
+(``name = "text"``, ``name: text``, ``"name": "text"``, ``call(name="a" + other)``, ``name = ["a", "b"]``) as pairs of a name and its
 literals or other names. Names carry their sensitivity back to the constants they are set
 from, so in ``k = "..."; client.password = k`` the first literal is found. A literal counts when the
 sensitivity of its name times the strength of the literal reaches a threshold.
@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from barometer.llm.columns import table
 
 Span = tuple[int, int, str]
+Place = tuple[int, int]  # in a text, and how many brackets are open there
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "literal")
@@ -44,11 +45,13 @@ OPERATOR = re.compile(r"=>|:=|[=!<>:]=+|::|:(?=//)|[=:]")
 NOT_ASSIGNED = ("==", "===", "!=", "!==", "<=", ">=", "::", ":")
 LONGEST_NAME = 100
 NAME = re.compile(r"""([A-Za-z_$][\w$.-]{0,99})["']?\]?[ \t]{0,8}\Z""")
-BLANK = re.compile(r"[ \t]*+")
+OPEN, CLOSE = re.compile(r"[ \t]*+(?:[\[(]\s*+)*+"), re.compile(r"\s*+[\])]")
 #: What may stand in a literal, by the quote that opens it; without one, up to a space or a sign.
 INSIDE = {'"': re.compile(r"""(?:[^"\\\n]|\\.)*+"""), "'": re.compile(r"""(?:[^'\\\n]|\\.)*+"""), "": re.compile(r"""[^\s"'`,;(){}\[\]<>+&]*+""")}
 JOIN = re.compile(r"[ \t]*(?:\+|\.\.|&|(?=[\"']))")
+LISTED = re.compile(r"\s*+(?:\+|\.\.|&|,\s*+|(?=[\"']))\s*+")  # within brackets
 REFERENCE = re.compile(r"[A-Za-z_$][\w$]*(?:\.[A-Za-z_$][\w$]*)*\Z")
+LETTERS = re.compile(r"[^\W\d_]{2,}")
 PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 
 
@@ -56,12 +59,25 @@ def sensitivity(name: str) -> float:
     """How likely a name holds a secret, from 0 to 1."""
     parts = [part.lower() for part in PARTS.findall(name)]
     parts += [a + b for a, b in zip(parts, parts[1:], strict=False)]
-    return 1 - math.prod(1 - SENSITIVE.get(part, 0) for part in parts)
+    return 1 - math.prod(1 - SENSITIVE.get(part, SENSITIVE.get(part.removesuffix("s"), 0)) for part in parts)
+
+
+def is_word(part: str) -> bool:
+    """Whether a part of a phrase is made of plain words, with signs around or between them."""
+    return all(word[1:].islower() or word.isupper() or word.lower() == word.upper() for word in LETTERS.findall(part)) and not any(map(str.isdigit, part))
 
 
 def strength(literal: str) -> float:
-    """How much a literal looks like key material: its bits of character entropy, full at 28; 0 for plain phrases."""
-    if len(literal) < 8 or any(c.isspace() for c in literal) or literal[0] in "$%<{" or literal.isalpha() and literal.islower():
+    """How much a literal looks like key material: its bits of character entropy, full at 28; 0 for plain phrases.
+
+    With white space in it, a literal is as strong as the strongest part between that.
+    """
+    if len(literal) < 8 or literal[0] in "$%<{":
+        return 0.0
+    parts = literal.split()
+    if parts != [literal]:
+        return max((strength(part) for part in parts if not is_word(part)), default=0.0)
+    if literal.isalpha() and literal.islower():
         return 0.0
     bits = -sum(n * math.log2(n / len(literal)) for n in Counter(literal).values())
     return min(1.0, bits / 28)
@@ -72,7 +88,7 @@ class Operands:
     """The literals and names that follow assignments in a text, each read once however many assignments lead to it."""
 
     text: str
-    known: dict[int, tuple[int, int, int | None] | None] = field(default_factory=dict)
+    known: dict[Place, tuple[int, int, Place | None] | None] = field(default_factory=dict)
     last: dict[str, tuple[int, int]] = field(default_factory=dict)
 
     def end(self, quote: str, at: int) -> int:
@@ -82,36 +98,41 @@ class Operands:
             start, end = self.last[quote] = at, INSIDE[quote].match(self.text, at).end()
         return end
 
-    def read(self, place: int) -> tuple[int, int, int | None] | None:
+    def read(self, place: Place) -> tuple[int, int, Place | None] | None:
         """Start and end of the operand at a place, and the place of the one joined to it."""
         if place not in self.known:
             self.known[place] = self._parsed(place)
         return self.known[place]
 
-    def _parsed(self, place: int) -> tuple[int, int, int | None] | None:
-        start = BLANK.match(self.text, place).end()
+    def _parsed(self, place: Place) -> tuple[int, int, Place | None] | None:
+        at, depth = place
+        opened = OPEN.match(self.text, at)
+        start, depth = opened.end(), depth + opened[0].count("[") + opened[0].count("(")
         quote = self.text[start : start + 1] if self.text.startswith(('"', "'"), start) else ""
         start += len(quote)
         end = self.end(quote, start)
         if not self.text.startswith(quote, end) or not quote and start == end:
             return None
-        joined = JOIN.match(self.text, end + len(quote))
-        return start, end, joined and joined.end()
+        after = end + len(quote)
+        while depth and (closed := CLOSE.match(self.text, after)):
+            after, depth = closed.end(), depth - 1
+        joined = (LISTED if depth else JOIN).match(self.text, after)
+        return start, end, joined and (joined.end(), depth)
 
 
-def assignments(text: str) -> Iterator[tuple[str, int]]:
+def assignments(text: str) -> Iterator[tuple[str, Place]]:
     """Each assigned name with the place after its sign."""
     for sign in OPERATOR.finditer(text):
         if sign[0] in NOT_ASSIGNED and text.startswith("//", sign.end()) or sign[0] in NOT_ASSIGNED[:-1]:
             continue
         name = NAME.search(text[max(0, sign.start() - 112) : sign.start()])
         if name:
-            yield name[1], sign.end()
+            yield name[1], (sign.end(), 0)
 
 
 def assigned_secrets(text: str, least: float = 0.5) -> list[Span]:
     """Literals that sensitive names are set to, directly or through other names."""
-    places: dict[str, list[int]] = {}
+    places: dict[str, list[Place]] = {}
     for name, place in assignments(text):
         places.setdefault(name, []).append(place)
     score = {name: sensitivity(name) for name in places}
