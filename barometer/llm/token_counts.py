@@ -1,7 +1,7 @@
 """Token counts of whole texts, without encoding any text as a whole.
 
-A text is a bag of words: runs without white space, each with the blank before it, and the white space left over.
-No token of a byte-level vocabulary crosses their borders, so a text has as many tokens as its words have together.
+A text is a bag of words: runs of letters or other signs, each with the blank before it, and the white space left over.
+No token crosses their borders, so a text has as many tokens as its words have together.
 Each different word of the corpus is given to the tokenizer once, and the words' token counts are joined to how often each
 document holds them. Special strings in a text are words of their own.
 
@@ -30,12 +30,13 @@ from barometer.llm.columns import stored, table
 
 #: White space as Unicode defines it; Python's own class adds four control characters.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: Letters end at these signs in every tokenizer that splits words from punctuation.
+LETTERS, SIGNS = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:-@\[-`{-~"
+WORDS = re.compile(f" ?[{LETTERS}]+(?![^{SPACE}{SIGNS}])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Bytes of text after which a group of documents ends.
 GROUP = 1 << 23
 
-GROUPS_DDL = ("words array<string>, doc_id array<long>, n_bytes array<long>, "
-              "held array<int>, word array<int>, times array<int>")
+GROUPS = "words array<string>, doc_id array<long>, n_bytes array<long>, held array<int>, frequencies binary"
 
 
 def words_of(text: str, special: re.Pattern | None) -> Counter[str]:
@@ -59,22 +60,32 @@ class WordGroup:
         self.ids.append(key)
         self.lengths.append(n_bytes)
         self.held.append(len(words))
-        self.word.extend(map(self.places.__getitem__, words))
-        self.times.extend(words.values())
+        found = sorted((self.places[word], times) for word, times in words.items())
+        self.word.extend(place for place, _ in found)
+        self.times.extend(times for _, times in found)
         self.size += n_bytes
 
     def row(self) -> pa.RecordBatch:
         columns = [pa.array(list(self.places), pa.string()), pa.array(self.ids, pa.int64()),
-                   *(pa.array(np.frombuffer(values, values.typecode)) for values in (self.lengths, self.held, self.word, self.times))]
-        return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(values)], values) for values in columns],
-                                          names=["words", "doc_id", "n_bytes", "held", "word", "times"])
+                   pa.array(np.frombuffer(self.lengths, np.int64)), pa.array(np.frombuffer(self.held, np.int32))]
+        # Places rise within a document, so their steps are small numbers, which compress well.
+        pairs = np.concatenate([np.diff(np.frombuffer(self.word, np.int32), prepend=np.int32(0)), np.frombuffer(self.times, np.int32)])
+        packed = pa.array([pa.compress(pairs.tobytes(), codec="zstd", asbytes=True)])
+        return pa.RecordBatch.from_arrays([*(pa.ListArray.from_arrays([0, len(values)], values) for values in columns), packed],
+                                          names=["words", "doc_id", "n_bytes", "held", "frequencies"])
+
+
+def unpacked(frequencies: bytes, pairs: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of words, and how often each occurs, from a group's compressed ``frequencies``."""
+    steps, times = np.frombuffer(pa.decompress(frequencies, pairs * 8, "zstd"), np.int32).reshape(2, -1) if pairs else np.zeros((2, 0), np.int32)
+    return np.cumsum(steps), times
 
 
 def word_frequencies(documents: DataFrame, special: list[str]) -> DataFrame:
     """One row for each group of documents.
 
-    ``words`` are the group's different words. Document i holds ``held[i]`` of them: their places in ``words`` and how often
-    each occurs stand in ``word`` and ``times``, one document after the other.
+    ``words`` are the group's different words. Document i holds ``held[i]`` of them; which, and how often, is told by
+    ``frequencies``, one document after the other.
     """
     longest_first = sorted(special, key=len, reverse=True)
 
@@ -90,19 +101,28 @@ def word_frequencies(documents: DataFrame, special: list[str]) -> DataFrame:
         if group.ids:
             yield group.row()
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, GROUPS_DDL)
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, GROUPS)
 
 
-def tokens_of_words(words: DataFrame, definition: str) -> DataFrame:
-    """``word`` and its number of tokens, ``tokens``, for each row of ``words``."""
+def tokens_of_words(asked: DataFrame, definition: str) -> DataFrame:
+    """``asked`` (group, place, word) with the number of tokens of the word in its place.
+
+    Equal words meet in one task, one after the other, and are given to the tokenizer once.
+    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = plain_tokenizer(definition)
+        last, pieces = None, 0
         for batch in batches:
-            tokens = [len(tokenizer.encode(word, add_special_tokens=False)) for word in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.int64())], names=["word", "tokens"])
+            tokens = array("i")
+            for word in batch.column(2).to_pylist():
+                if word != last:
+                    last, pieces = word, len(tokenizer.encode(word, add_special_tokens=False))
+                tokens.append(pieces)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(np.frombuffer(tokens, np.int32))], names=["group", "place", "tokens"])
 
-    return words.mapInArrow(count, "word string, tokens long")
+    return (asked.select("group", "place", "word").repartition("word").sortWithinPartitions("word")
+            .mapInArrow(count_pieces, "group long, place int, tokens int"))
 
 
 def plain_tokenizer(definition: str) -> Tokenizer:
@@ -117,13 +137,15 @@ def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each document of the groups, whose words' token counts come as pairs of place and count."""
     for batch in batches:
         for row in range(batch.num_rows):
-            ids, lengths, held, word, times, answers = (column[row].values for column in batch.columns)
-            tokens = np.zeros(len(answers) if answers is not None else 0, np.int64)
+            ids, lengths, held, answers = (batch.column(name)[row].values for name in ("doc_id", "n_bytes", "held", "answers"))
+            held = held.to_numpy()
+            tokens = np.zeros(len(answers or ()), np.int64)
             if len(tokens):
                 tokens[answers.field("place").to_numpy()] = answers.field("tokens").to_numpy()
-            total = np.append(0, np.cumsum(tokens[word.to_numpy()] * times.to_numpy()))
-            ends = np.cumsum(held.to_numpy())
-            yield pa.RecordBatch.from_arrays([ids, lengths, pa.array(total[ends] - total[ends - held.to_numpy()])],
+            word, times = unpacked(batch.column("frequencies")[row].as_py(), int(held.sum()))
+            total = np.append(0, np.cumsum(tokens[word] * times))
+            ends = np.cumsum(held)
+            yield pa.RecordBatch.from_arrays([ids, lengths, pa.array(total[ends] - total[ends - held])],
                                              names=["doc_id", "n_bytes", "n_tokens"])
 
 
@@ -131,17 +153,15 @@ def count_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every row of ``documents`` (doc_id, text).
 
     ``tokenizer`` is the path of a JSON file of the library ``tokenizers``, for a vocabulary whose tokens hold white
-    space at their start only, as byte-level ones do.
+    space at their start only and no letters beside other signs.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
     special = [token.content for token in Tokenizer.from_str(definition).get_added_tokens_decoder().values()]
     groups = stored(word_frequencies(documents, special).withColumn("group", F.monotonically_increasing_id()), "word-frequencies")
-    asked = groups.select("group", F.posexplode("words").alias("place", "word"))
-    counted = tokens_of_words(asked.select("word").distinct(), definition)
-    answers = (asked.join(counted, "word").groupBy("group")
-               .agg(F.collect_list(F.struct("place", "tokens")).alias("answers")))  # as many as a group has words
-    return (groups.join(answers, "group", "left").select("doc_id", "n_bytes", "held", "word", "times", "answers")
+    tokens = tokens_of_words(groups.select("group", F.posexplode("words").alias("place", "word")), definition)
+    answers = tokens.groupBy("group").agg(F.collect_list(F.struct("place", "tokens")).alias("answers"))  # one for each word of a group
+    return (groups.drop("words").join(answers, "group", "left")
             .mapInArrow(sums, "doc_id long, n_bytes long, n_tokens long"))
 
 
