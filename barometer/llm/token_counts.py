@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -35,6 +36,8 @@ LETTERS, SIGNS = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:-@\[-`{-~"
 WORDS = re.compile(f" ?[{LETTERS}]+(?![^{SPACE}{SIGNS}])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Bytes of text after which a group of documents ends.
 GROUP = 1 << 23
+#: Words, counted once for each group, that one task should look up.
+WORDS_IN_PART = 1_000_000
 
 GROUPS = "words array<string>, doc_id array<long>, n_bytes array<long>, held array<int>, frequencies binary"
 
@@ -68,17 +71,24 @@ class WordGroup:
     def row(self) -> pa.RecordBatch:
         columns = [pa.array(list(self.places), pa.string()), pa.array(self.ids, pa.int64()),
                    pa.array(np.frombuffer(self.lengths, np.int64)), pa.array(np.frombuffer(self.held, np.int32))]
-        # Places rise within a document, so their steps are small numbers, which compress well.
-        pairs = np.concatenate([np.diff(np.frombuffer(self.word, np.int32), prepend=np.int32(0)), np.frombuffer(self.times, np.int32)])
-        packed = pa.array([pa.compress(pairs.tobytes(), codec="zstd", asbytes=True)])
-        return pa.RecordBatch.from_arrays([*(pa.ListArray.from_arrays([0, len(values)], values) for values in columns), packed],
+        # Places rise within a document.
+        pairs = pa.array([packed(np.frombuffer(self.word, np.int32), np.frombuffer(self.times, np.int32))])
+        return pa.RecordBatch.from_arrays([*(pa.ListArray.from_arrays([0, len(values)], values) for values in columns), pairs],
                                           names=["words", "doc_id", "n_bytes", "held", "frequencies"])
 
 
-def unpacked(frequencies: bytes, pairs: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of words, and how often each occurs, from a group's compressed ``frequencies``."""
-    steps, times = np.frombuffer(pa.decompress(frequencies, pairs * 8, "zstd"), np.int32).reshape(2, -1) if pairs else np.zeros((2, 0), np.int32)
-    return np.cumsum(steps), times
+def packed(*numbers: np.ndarray) -> bytes:
+    """Arrays of one length as compressed 32-bit numbers; the first one by its steps, which are small if it rises."""
+    first, *rest = numbers
+    return pa.compress(np.concatenate([np.diff(first, prepend=0), *rest]).astype(np.int32).tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(held: bytes, arrays: int, length: int) -> list[np.ndarray]:
+    """The arrays that ``packed`` was given."""
+    if not length:
+        return [np.zeros(0, np.int64)] * arrays
+    steps, *rest = np.frombuffer(pa.decompress(held, 4 * arrays * length, "zstd"), np.int32).reshape(arrays, -1)
+    return [np.cumsum(steps), *rest]
 
 
 def word_frequencies(documents: DataFrame, special: list[str]) -> DataFrame:
@@ -104,25 +114,52 @@ def word_frequencies(documents: DataFrame, special: list[str]) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, GROUPS)
 
 
-def tokens_of_words(asked: DataFrame, definition: str) -> DataFrame:
-    """``asked`` (group, place, word) with the number of tokens of the word in its place.
+def tokens_of_words(groups: DataFrame, definition: str) -> DataFrame:
+    """Token counts of each group's words, in parts: ``length`` places of words and their tokens, packed in ``answer``.
 
-    Equal words meet in one task, one after the other, and are given to the tokenizer once.
+    Words are dealt into parts by a hash, alike in all groups. Equal words so meet in one task, which gives
+    each to the tokenizer once.
     """
+    total = groups.agg(F.sum(F.size("words"))).first()[0] or 0
+    parts = min(total // WORDS_IN_PART + 1, 4096)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                part = np.fromiter((zlib.crc32(word.encode()) % parts for word in words), np.int32, len(words))
+                for number in np.unique(part):
+                    places = np.flatnonzero(part == number)
+                    some = [words[place] for place in places]
+                    text = "".join(some).encode()
+                    yield pa.RecordBatch.from_pylist([{
+                        "part": number, "group": group, "length": len(some), "size": len(text),
+                        "places": packed(places, np.fromiter(map(len, some), np.int32, len(some))),
+                        "text": pa.compress(text, codec="zstd", asbytes=True)}], schema=dealt)
 
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = plain_tokenizer(definition)
-        last, pieces = None, 0
+        known, current = {}, None
         for batch in batches:
-            tokens = array("i")
-            for word in batch.column(2).to_pylist():
-                if word != last:
-                    last, pieces = word, len(tokenizer.encode(word, add_special_tokens=False))
-                tokens.append(pieces)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(np.frombuffer(tokens, np.int32))], names=["group", "place", "tokens"])
-
-    return (asked.select("group", "place", "word").repartition("word").sortWithinPartitions("word")
-            .mapInArrow(count_pieces, "group long, place int, tokens int"))
+            for row in batch.to_pylist():
+                if row["part"] != current:
+                    known, current = {}, row["part"]
+                places, lengths = unpacked(row["places"], 2, row["length"])
+                text, tokens, start = pa.decompress(row["text"], row["size"], "zstd", asbytes=True).decode(), array("i"), 0
+                for end in np.cumsum(lengths).tolist():
+                    word = text[start:end]
+                    if word not in known:
+                        known[word] = len(tokenizer.encode(word, add_special_tokens=False))
+                    tokens.append(known[word])
+                    start = end
+                answer = packed(places, np.frombuffer(tokens, np.int32))
+                yield pa.RecordBatch.from_arrays([pa.array([row["group"]]), pa.array([row["length"]], pa.int32()), pa.array([answer])],
+                                                 names=["group", "length", "answer"])
+
+    dealt = pa.schema([("part", pa.int32()), ("group", pa.int64()), ("length", pa.int32()), ("size", pa.int32()),
+                       ("places", pa.binary()), ("text", pa.binary())])
+    return (groups.select("group", "words").mapInArrow(deal, "part int, group long, length int, size int, places binary, text binary")
+            .repartition(parts, "part").sortWithinPartitions("part")
+            .mapInArrow(count_pieces, "group long, length int, answer binary"))
 
 
 def plain_tokenizer(definition: str) -> Tokenizer:
@@ -134,15 +171,17 @@ def plain_tokenizer(definition: str) -> Tokenizer:
 
 
 def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each document of the groups, whose words' token counts come as pairs of place and count."""
+    """One row for each document of the groups, which come with the answers for their words."""
     for batch in batches:
         for row in range(batch.num_rows):
-            ids, lengths, held, answers = (batch.column(name)[row].values for name in ("doc_id", "n_bytes", "held", "answers"))
+            ids, lengths, held = (batch.column(name)[row].values for name in ("doc_id", "n_bytes", "held"))
+            answers = batch.column("answers")[row].as_py() or []
             held = held.to_numpy()
-            tokens = np.zeros(len(answers or ()), np.int64)
-            if len(tokens):
-                tokens[answers.field("place").to_numpy()] = answers.field("tokens").to_numpy()
-            word, times = unpacked(batch.column("frequencies")[row].as_py(), int(held.sum()))
+            tokens = np.zeros(sum(answer["length"] for answer in answers), np.int64)
+            for answer in answers:
+                places, counts = unpacked(answer["answer"], 2, answer["length"])
+                tokens[places] = counts
+            word, times = unpacked(batch.column("frequencies")[row].as_py(), 2, int(held.sum()))
             total = np.append(0, np.cumsum(tokens[word] * times))
             ends = np.cumsum(held)
             yield pa.RecordBatch.from_arrays([ids, lengths, pa.array(total[ends] - total[ends - held])],
@@ -159,8 +198,8 @@ def count_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
         definition = file.read()
     special = [token.content for token in Tokenizer.from_str(definition).get_added_tokens_decoder().values()]
     groups = stored(word_frequencies(documents, special).withColumn("group", F.monotonically_increasing_id()), "word-frequencies")
-    tokens = tokens_of_words(groups.select("group", F.posexplode("words").alias("place", "word")), definition)
-    answers = tokens.groupBy("group").agg(F.collect_list(F.struct("place", "tokens")).alias("answers"))  # one for each word of a group
+    answers = (tokens_of_words(groups, definition).groupBy("group")
+               .agg(F.collect_list(F.struct("length", "answer")).alias("answers")))  # one for each part
     return (groups.drop("words").join(answers, "group", "left")
             .mapInArrow(sums, "doc_id long, n_bytes long, n_tokens long"))
 

@@ -23,6 +23,7 @@ def documents(spark, texts):
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_token_counts_equal_whole_encodings(spark, monkeypatch, vocabulary):
     monkeypatch.setattr(token_counts, "GROUP", 200)
+    monkeypatch.setattr(token_counts, "WORDS_IN_PART", 5)
     path = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
     texts = [None, "", " ", "  \n\n a  b\t\tc ", "don't  <|endoftext|>  x<|endoftext|><|endoftext|", "é🙂 　ǅ  !꟎?\x1c\x1d a",
              "word word word, word.", "word word word, word.", " " * 50_000, "ab" * 20_000, "the cat\r\nsat 123 on 4½ mats\n"]
