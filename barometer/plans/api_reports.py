@@ -18,8 +18,12 @@ from barometer.operators.responses import (
     with_outcome,
 )
 from barometer.plans.common import responses
-from barometer.session import new_work_dir
+from barometer.session import new_work_dir, pin_utc
 from barometer.streaming.sinks import write_topic
+from barometer.streaming.topic_log import TopicLog
+
+#: Fields of a published reading.
+PUBLISHED = "CityName string, Temperature double, Humidity double, CreationTime string"
 
 
 def extract_response_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,6 +83,25 @@ def publish_readings(spark: SparkSession, folder: str, topic_folder: str | None
     return r.select("response_id", "CityName", "Temperature", "Humidity", "CreationTime", "is_default")
 
 
+def publish_in_runs(spark: SparkSession, folder: str, topic_folder: str | None = None) -> DataFrame:
+    """API responses published to one topic in a run for each UTC month, oldest first, and read back from it.
+
+    Each run is made twice, as a scheduler does that did not hear of its end. The second one finds the month on
+    the topic and adds nothing.
+    """
+    pin_utc(spark)
+    calls = responses(spark, folder)
+    topic_log = TopicLog(spark, topic_folder or new_work_dir(spark, "published_topic"))
+    month_of = F.date_format("fetched_at", "yyyy-MM")
+    for (month,) in calls.select(month_of.alias("month")).distinct().orderBy("month").collect():
+        readings = published_readings(calls.where(month_of == month))
+        for _ in range(2):
+            topic_log.publish(readings.select(F.lit(None).cast("binary").alias("key"), "value"), month, presets.TOPIC)
+    sent = topic_log.messages()
+    reading = F.from_json(F.col("value").cast("string"), PUBLISHED)
+    return sent.select("partition", "offset", reading.alias("r")).select("partition", "offset", "r.*")
+
+
 def publish_then_archive(spark: SparkSession, folder: str) -> DataFrame:
     """What each API response becomes once published and decoded by the archive job."""
     published = published_readings(responses(spark, folder))

@@ -51,6 +51,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a directory, on any storage that Spark reads."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    storage = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    storage, target = _storage(spark, path)
     return storage.exists(target) and storage.getFileStatus(target).isDirectory()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any storage that Spark reads."""
+    storage, target = _storage(spark, path)
+    return storage.exists(target)
+
+
+def _storage(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target

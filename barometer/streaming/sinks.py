@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barometer import presets
+from barometer.streaming.topic_log import TopicLog
 
 # How the archive job writes CSV: '"' quotes with backslash escapes, raw
 # white space kept, no header.
@@ -20,24 +22,19 @@ ARCHIVE_WRITE_OPTIONS = {
 }
 
 
-def write_topic(messages: DataFrame, target: str, topic: str = presets.TOPIC,
-                transport: str = "files", bootstrap_servers: str | None = None) -> None:
+def write_topic(messages: DataFrame, target: str, topic: str = presets.TOPIC, transport: str = "files",
+                bootstrap_servers: str | None = None, run: str | None = None) -> None:
     """Publish ``key, value`` rows as messages of ``topic`` (batch).
 
-    With the files transport each write appends one Parquet segment of
-    envelopes; partitions are the writing tasks and offsets grow within each.
+    The files transport appends one segment to the topic folder ``target``; offsets go on where the last
+    one ended. A ``run`` that has been published before adds nothing; without a name each call is a run of its own.
+    Kafka cannot tell repeated runs, so there each call publishes.
     """
     if transport == "kafka":
         (messages.select("key", "value").write.format("kafka")
          .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
         return
-    envelopes = messages.select(
-        "key", "value", F.lit(topic).alias("topic"),
-        F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
-        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
-    )
-    envelopes.write.mode("append").parquet(target)
+    TopicLog(messages.sparkSession, target).publish(messages, run or uuid.uuid4().hex, topic)
 
 
 def console_sink(rows: DataFrame, trigger_seconds: int | None = 10) -> DataStreamWriter:
