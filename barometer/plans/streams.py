@@ -24,6 +24,7 @@ from barometer.session import is_directory, new_work_dir, pin_utc
 from barometer.sources.topic import topic_stream
 from barometer.streaming import aggregates
 from barometer.streaming.archive_job import ArchiveLayout, await_all, read_ledger, start_archive_job
+from barometer.streaming.copies import first_deliveries
 from barometer.streaming.live_state import LiveState, start_live_state
 from barometer.streaming.runner import run_available
 from barometer.streaming.versioned import VersionedTables, read_or_empty
@@ -188,7 +189,7 @@ def dedupe_resent_messages(spark: SparkSession, folder: str, max_files_per_trigg
 def quarantine_bad_messages(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Validate every message; good readings go to a table, bad ones to a quarantine with a reason."""
     root = new_work_dir(spark, "quarantine")
-    stream = _envelopes(spark, folder, max_files_per_trigger).dropDuplicates(["partition", "offset"])
+    stream = first_deliveries(_envelopes(spark, folder, max_files_per_trigger))
     w = (stream.writeStream.foreachBatch(aggregates.quarantine_writer(f"{root}/tables"))
          .option("checkpointLocation", f"{root}/checkpoint"))
     run_available(w)

@@ -31,12 +31,12 @@ from barometer.functions.payload import is_other_json, payload_is_object
 from barometer.operators.latest import latest_by, top_n_by
 from barometer.operators.messages import (
     ARRIVAL,
-    MESSAGE_ID,
     READING_FIELDS,
     accepted_flag,
     decoded,
     with_fields,
 )
+from barometer.streaming.copies import first_deliveries
 from barometer.streaming.versioned import VersionedTables
 
 LIVE_FIELDS = ["CityName", "Temperature", "Humidity", "CreationTime", "CreationDate"]
@@ -177,7 +177,7 @@ def start_live_state(envelopes: DataFrame, state: LiveState, checkpoint: str, *,
                      dedupe: bool = True):
     """Start the live-state query over a stream of envelopes."""
     if dedupe:
-        envelopes = envelopes.dropDuplicates(list(MESSAGE_ID))
+        envelopes = first_deliveries(envelopes)
     w = (envelopes.writeStream.foreachBatch(state.merge_batch)
          .option("checkpointLocation", checkpoint))
     return (w.trigger(availableNow=True) if available_now else w).start()
