@@ -46,27 +46,42 @@ def strict_payload(text: Column, fields: Sequence[str] = PAYLOAD_FIELDS) -> Colu
     The parser stops at the end of a document, whatever follows it.  The text
     is therefore parsed as the first of two array elements: the second, a
     marker, is only reached when the text holds one document and no more.
+    The marker is a hash of the text, so no text can bring its own.
     One streaming pass per text; only ``fields`` are materialised.
     """
     schema = ", ".join(f"{name}: VARIANT" for name in [*fields, "_end"])
-    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":true}]')), f"ARRAY<STRUCT<{schema}>>", STRICT_JSON)
+    return F.from_json(_marked(text), f"ARRAY<STRUCT<{schema}>>", STRICT_JSON)
 
 
-def payload_field(payload: Column, name: str) -> Column:
+def _mark(text: Column) -> Column:
+    return F.hex(F.xxhash64(text))
+
+
+def _marked(text: Column) -> Column:
+    """A JSON array of the text and an object that holds its mark."""
+    return F.concat(F.lit("["), text, F.lit(',{"_end":"'), _mark(text), F.lit('"}]'))
+
+
+def _ends_marked(elements: Column, text: Column, mark: Column) -> Column:
+    """True when a parsed ``_marked`` text has two elements, the second with the text's own ``mark``."""
+    return (F.size(elements) == 2) & (mark == _mark(text))
+
+
+def payload_field(payload: Column, name: str, element: int = 0) -> Column:
     """A field of a ``strict_payload`` as a variant; null when absent."""
-    return F.get(payload, F.lit(0))[name]
+    return F.get(payload, F.lit(element))[name]
 
 
 def payload_is_object(text: Column, payload: Column) -> Column:
     """True when ``text`` is one standard JSON object and no more, and ``payload`` its fields; never null."""
-    whole = (F.size(payload) == 2) & F.get(payload, F.lit(1))["_end"].isNotNull()
+    whole = _ends_marked(payload, text, F.try_variant_get(payload_field(payload, "_end", 1), "$", "string"))
     return F.coalesce(opens_object(text) & whole, F.lit(False))
 
 
 def is_other_json(text: Column) -> Column:
     """True when ``text`` is one standard JSON document and no more, but not an object; never null."""
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    whole = (F.try_variant_get(pair, "$[1]", "variant").isNotNull()
+    pair = F.try_parse_json(_marked(text))
+    whole = ((F.try_variant_get(pair, "$[1]._end", "string") == _mark(text))
              & F.try_variant_get(pair, "$[2]", "variant").isNull())
     return F.coalesce(~opens_object(text) & whole, F.lit(False))
 
@@ -142,7 +157,7 @@ def archive_reading(text: Column, payload: Column) -> Column:
     ``text`` is the decoded value, ``payload`` its ``strict_payload``.
     Standard JSON objects are typed exactly from the payload's variants;
     texts only the lenient parser accepts (single quotes, bare NaN) go
-    through ``from_json``.  Names and times are kept as text, numbers too.
+    through ``from_json``, and must hold nothing after the object.  Names and times are kept as text, numbers too.
     Anything that is not a JSON object gives nulls.
     """
     strict = F.struct(
@@ -154,7 +169,9 @@ def archive_reading(text: Column, payload: Column) -> Column:
     loose, names = F.from_json(text, READING), F.from_json(text, "CityName VARIANT, CreationTime VARIANT")
     lenient = F.struct(as_text(names["CityName"]).alias("CityName"), loose["Temperature"].alias("Temperature"),
                        loose["Humidity"].alias("Humidity"), as_text(names["CreationTime"]).alias("CreationTime"))
+    ends = F.from_json(_marked(text), "ARRAY<STRUCT<_end: STRING>>")
+    whole = _ends_marked(ends, text, F.get(ends, F.lit(1))["_end"])
     empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in READING.fields])
     return (F.when(payload_is_object(text, payload), strict)
-            .when(opens_object(text), lenient)
+            .when(opens_object(text) & whole, lenient)
             .otherwise(empty))

@@ -65,6 +65,20 @@ def trailing_day_sums(r: DataFrame) -> DataFrame:
     return sums.where(F.col("ahead") == 0).drop("ahead")
 
 
+def mean_and_deviation() -> tuple[Column, Column]:
+    """Mean and standard deviation in degrees from ``n``, ``s`` and ``q``; null without readings.
+
+    Squares are taken around the mean's whole units, in decimals, so that neither their number nor their size costs accuracy.
+    """
+    some, n = F.col("n") > 0, F.col("n")
+    centre = F.when(some, F.floor(F.col("s") / n)).cast("decimal(18,0)")
+    rest = F.col("s").cast("decimal(19,0)") - centre * n.cast("decimal(15,0)")
+    around = F.col("q") - centre * (F.col("s").cast("decimal(19,0)") + rest)
+    variance = around.cast("double") / n - F.pow(rest.cast("double") / n, 2)
+    return (F.when(some, F.col("s") / n / _UNIT).alias("mean"),
+            F.when(some, F.sqrt(F.greatest(variance, F.lit(0.0))) / _UNIT).alias("deviation"))
+
+
 def abnormal_temperatures(spark: SparkSession, folder: str, min_earlier: int = 10, deviations: float = 3.0) -> DataFrame:
     """Temperatures that are impossible, or far from what the same city showed in the day before.
 
@@ -72,13 +86,7 @@ def abnormal_temperatures(spark: SparkSession, folder: str, min_earlier: int = 1
     ``min_earlier`` earlier ones by more than ``deviations`` standard deviations.
     """
     r = _measured(spark, folder)
-    earlier, total = F.col("n"), F.col("s").cast("decimal(19,0)")
-    spread = earlier.cast("decimal(15,0)") * F.col("q").cast("decimal(22,0)") - total.cast("decimal(18,0)") * total.cast("decimal(18,0)")
-    some = earlier > 0
-    seen = trailing_day_sums(r).select(
-        "city", "event_ts", earlier.alias("earlier"),
-        F.when(some, F.col("s") / earlier / _UNIT).alias("mean"),
-        F.when(some, F.sqrt(spread.cast("double")) / earlier / _UNIT).alias("deviation"))
+    seen = trailing_day_sums(r).select("city", "event_ts", F.col("n").alias("earlier"), *mean_and_deviation())
     far = (F.col("earlier") >= min_earlier) & (
         F.abs(F.col("Temperature") - F.col("mean")) > deviations * F.col("deviation"))
     reason = F.when(~_possible(F.col("Temperature")), F.lit("impossible")).when(far, F.lit("deviates"))

@@ -3,6 +3,7 @@
 import collections
 import datetime as dt
 import math
+from decimal import Decimal
 import statistics
 
 import pytest
@@ -62,6 +63,15 @@ def test_equal_temperatures_have_no_deviation(spark):
     assert day_later["n"] * day_later["q"] == day_later["s"] ** 2
 
 
+def test_deviation_of_very_many_readings(spark):
+    n, low, high = 10**11, 25_000_000, 25_000_002  # millionths of a degree
+    sums = spark.createDataFrame([(n, n // 2 * (low + high), Decimal(n // 2 * (low**2 + high**2))), (0, 0, Decimal(0))],
+                                 "n long, s long, q decimal(38,0)")
+    some, none = sums.select(*city_reports.mean_and_deviation()).collect()
+    assert math.isclose(some["mean"], 25.000001, rel_tol=1e-12) and math.isclose(some["deviation"], 1e-6)
+    assert none["mean"] is None and none["deviation"] is None
+
+
 def test_daily_report_restatements(spark, folder, accepted):
     reports = collections.defaultdict(lambda: ([], []))
     for m in accepted:

@@ -87,6 +87,9 @@ ODD_VALUES = [
     (b'{"CityName": "A"},{"CityName": "B"}', "not_json"),
     (b'{"CityName": "A"}],[{"CityName": "B"}', "not_json"),
     (b'{"CityName": "A", "_end": 5} ', "reading"),
+    (b'{"CityName": "A"},{"_end": 1}]', "not_json"),
+    (b'1,0]', "not_json"),
+    (b'1,{"_end": ""}]', "not_json"),
     (b'{"a": 1, "a": 2}', "no_city"),
     (b'[1] x', "not_json"),
     (b'7 8', "not_json"),
@@ -113,6 +116,14 @@ def test_live_status_counts_the_same_values_as_undecodable(spark):
                      for at, k in enumerate(kinds)}
 
 
+def test_archive_takes_liberties_within_one_object_only(spark):
+    # Made-up message values.
+    values = {b"{'CityName': 'A', 'Temperature': NaN}": "A", b'{"CityName": "A"}': "A", b'{"CityName": "A"} x': None,
+              b"{'CityName': 'A'},{'_end': 1}]": None, b"{'CityName': 'A'} {'CityName': 'B'}": None, b"{'CityName': 'A'": None}
+    rows = spark.createDataFrame([(0, k, value) for k, value in enumerate(values)], "partition int, offset long, value binary")
+    assert [r["CityName"] for r in archive_rows(rows).orderBy("offset").collect()] == list(values.values())
+
+
 def test_response_bodies_are_not_shuffled(spark, small):
     for query in (api_reports.extract_response_fields, api_reports.response_error_summary, api_reports.default_rows_by_request):
         plan = query(spark, small)._jdf.queryExecution().optimizedPlan().toString()
