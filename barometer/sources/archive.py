@@ -26,7 +26,10 @@ from barometer import presets, schemas
 CSV_OPTIONS = {"quote": '"', "escape": "\\", "nullValue": "\u0000", "mode": "PERMISSIVE"}
 
 # A quoted CSV field, escapes included.  Possessive, so long fields need no stack.
-_QUOTED_FIELD = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_QUOTED_FIELD = r'(?s:"[^"\\]*+(?:\\.[^"\\]*+)*+")'
+# A line: fields between commas, from a line start on.  Lines end at '\n' alone.
+_FIELD = rf"(?:{_QUOTED_FIELD})?+[^,\n]*+"
+_LINE = rf"(?md)^{_FIELD}(?:,{_FIELD})*+"
 
 
 def read_archive_listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,11 +53,9 @@ def file_kind(path: Column) -> Column:
 
 
 def file_lines(content: Column) -> Column:
-    """Array of the lines of a file; a final newline ends the last line."""
-    text = content.cast("string")
-    body = F.regexp_replace(text, r"\n\z", "")
+    """Array of the lines of a file; a final newline ends the last line, and one within a quoted field ends none."""
     return F.when(F.length(content) == 0, F.array().cast("array<string>")).otherwise(
-        F.split(body, "\n", -1))
+        F.regexp_extract_all(content.cast("string"), F.lit(_LINE), F.lit(0)))
 
 
 def line_fields(line: Column) -> Column:

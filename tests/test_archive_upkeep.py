@@ -40,6 +40,40 @@ def test_archive_compaction(spark, folder):
     assert got == want and want
 
 
+def test_weekly_runs_take_in_new_files_once(spark, folder, tmp_path):
+    root = str(tmp_path / "compacted")
+    weeks, added = collections.defaultdict(lambda: [0, 0, 0, 0]), {}
+    for f in sorted(ref.rows(folder, "archive_files"), key=lambda f: _utc(f["modificationTime"])):
+        day = _utc(f["modificationTime"]).date()
+        week = weeks[day - dt.timedelta(days=day.weekday())]
+        rows = ref.usable_rows(f)
+        if not rows:
+            week[2] += 1
+        elif bytes(f["content"]) in added:
+            week[1] += 1
+        else:
+            added[bytes(f["content"])] = True
+            week[0] += 1
+            week[3] += len(rows)
+    want, total = [], 0
+    for week, counts in sorted(weeks.items()):
+        total += counts[3]
+        want.append((week, *counts, total))
+    for _ in range(2):  # repeated runs change nothing
+        assert sorted(tuple(r) for r in archive_upkeep.archive_compaction_runs(spark, folder, root).collect()) == want
+    table = archive_upkeep.CompactedArchive(spark, root).readings().drop("run")
+    whole = archive_upkeep.archive_compaction(spark, folder)
+    assert table.count() == total and table.exceptAll(whole.select(table.columns)).count() == 0
+
+
+def test_names_with_line_breaks_survive_archiving(spark, tmp_path):
+    names = ["a\nb", "\n", 'say "x,\n\\', "", " plain ", None, "x\r"]
+    rows = spark.createDataFrame([(name, 1.5, 2, None, None) for name in names], schemas.ARCHIVE_ROW)
+    archive_upkeep.write_archive(rows.coalesce(1), str(tmp_path / "archive"))
+    back = part_file_rows(read_archive_listing(spark, str(tmp_path / "archive"))).collect()
+    assert [r["CityName"] for r in back] == names and {r["Temperature"] for r in back} == {1.5}
+
+
 def _archived(value):
     try:
         doc = json.loads(bytes(value or b"").decode("utf-8"))
