@@ -20,10 +20,12 @@ from barometer.functions.names import canonical_city
 from barometer.operators.board import in_watchlist_order, watched
 from barometer.operators.latest import latest_by
 from barometer.operators.messages import ARRIVAL
+from barometer.plans.common import topic
 from barometer.session import is_directory, new_work_dir, pin_utc
 from barometer.sources.topic import topic_stream
 from barometer.streaming import aggregates
 from barometer.streaming.archive_job import ArchiveLayout, await_all, read_ledger, start_archive_job
+from barometer.streaming.backfill import BackfilledArchive
 from barometer.streaming.copies import first_deliveries
 from barometer.streaming.live_state import LiveState, start_live_state
 from barometer.streaming.runner import run_available
@@ -64,6 +66,16 @@ def topic_replay_from_time(spark: SparkSession, folder: str,
     return read_ledger(spark, layout)
 
 
+def archive_backfill(spark: SparkSession, folder: str,
+                     start: dt.datetime = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """The archive of a topic that was in use before ``start``: later messages by the live job, earlier ones by a backfill."""
+    archive = BackfilledArchive(spark, new_work_dir(spark, "backfilled"))
+    border = archive.border(topic(spark, folder), start)
+    archive.archive_live(_envelopes(spark, folder), border)
+    archive.archive_earlier(_envelopes(spark, folder), border)
+    return archive.rows().select("partition", "offset", "loaded_by", *presets.ARCHIVE_COLUMNS)
+
+
 def _live_state(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> LiveState:
     root = new_work_dir(spark, "live")
     state = LiveState(spark, f"{root}/state")
