@@ -33,8 +33,7 @@ def topic_stream(
 ) -> DataFrame:
     """An unbounded DataFrame of message envelopes of ``topic``.
 
-    ``starting_time`` starts each partition at its first message with a
-    timestamp at or after that instant.  ``glob`` selects the segment files
+    With ``starting_time`` only messages stamped at or after that instant are read.  ``glob`` selects the segment files
     of the files transport inside ``path``.
     """
     if transport == "kafka":
@@ -52,13 +51,14 @@ def topic_stream(
     elif transport == "files":
         if path is None:
             raise ValueError("the files transport needs a folder path")
+        if starting_offsets != "earliest":
+            raise ValueError("segments are read from the first one on; streaming.backfill starts after those there are")
         reader = (spark.readStream.schema(schemas.ENVELOPE)
                   .option("pathGlobFilter", glob).option("recursiveFileLookup", "true"))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         stream = reader.parquet(path).where(F.col("topic") == topic)
-        if starting_time is not None:
-            stream = stream.where(F.col("timestamp") >= F.lit(starting_time))
     else:
         raise ValueError(f"unknown transport {transport!r}")
-    return stream
+    # Kafka finds each partition's first message of that time; ones stamped earlier can follow it.
+    return stream if starting_time is None else stream.where(F.col("timestamp") >= F.lit(starting_time))

@@ -174,12 +174,14 @@ class LiveState:
 
 
 def start_live_state(envelopes: DataFrame, state: LiveState, checkpoint: str, *, available_now: bool = False,
-                     dedupe: bool = True):
-    """Start the live-state query over a stream of envelopes."""
+                     dedupe: bool = True, name: str | None = None):
+    """Start the live-state query over a stream of envelopes; a ``LiveStateListener`` knows it by its ``name``."""
     if dedupe:
         envelopes = first_deliveries(envelopes)
     w = (envelopes.writeStream.foreachBatch(state.merge_batch)
          .option("checkpointLocation", checkpoint))
+    if name:
+        w = w.queryName(name)
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
