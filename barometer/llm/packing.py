@@ -25,6 +25,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from barometer.llm.columns import stored, table
 
@@ -47,6 +48,14 @@ def byte_bpe(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encode(text: str, encoder: tiktoken.Encoding, definition: str) -> np.ndarray:
+    """Ids of a text, special strings included."""
+    try:
+        return encoder.encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # its pattern gives up on about a million blanks in a row; the slower library does not
+        return np.array(Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def cuts(tokens: int, size: int) -> list[int]:
     """Lengths of the pieces of a document with so many tokens."""
     rest = tokens % size
@@ -63,7 +72,7 @@ def pieces(documents: DataFrame, tokenizer: str, size: int = 2048) -> DataFrame:
         for batch in batches:
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"), END).astype("<u4")
+                ids = np.append(encode(text.as_py() or "", encoder, definition), END).astype("<u4")
                 start = 0
                 for length in cuts(len(ids), size):
                     rows.append((key, start, length, zlib.crc32(ids[start : start + length].tobytes()), len(ids)))
