@@ -61,6 +61,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(target)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all it holds. Callers pass only folders that they wrote themselves."""
+    storage, target = _storage(spark, path)
+    storage.delete(target, True)
+
+
 def _storage(spark: SparkSession, path: str):
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target

@@ -5,15 +5,23 @@ appends ``N`` to a commit log; readers use the greatest committed version.
 A batch that is replayed after a failure rebuilds the same version from the
 same predecessor and overwrites it, so nothing is counted twice, and tables
 written together are always read together.
+
+A running writer deletes the versions it wrote once they have been out of date
+for ``keep_for``, which must exceed the longest read.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barometer.session import delete_folder
+
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
     """A Parquet folder, or None if it does not exist; any other failure is raised."""
@@ -34,9 +42,12 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
 class VersionedTables:
     """Versioned tables under ``root`` on shared storage."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep_for: dt.timedelta = dt.timedelta(hours=1)):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep_for = keep_for.total_seconds()
+        self._current: int | None = None
+        self._outdated: dict[int, float] = {}  # versions of this writer, and since when each is out of date
 
     @property
     def _log(self) -> str:
@@ -72,6 +83,18 @@ class VersionedTables:
             df.write.mode("overwrite").parquet(self.path(version, name))
         if not self._has(version):
             self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(self._log)
+        self._expire(version)
+
+    def _expire(self, version: int) -> None:
+        """Delete versions long out of date. The one before ``version`` stays: a replay starts from it."""
+        now = time.monotonic()
+        for old, since in list(self._outdated.items()):
+            if since + self.keep_for <= now and old < version:
+                delete_folder(self.spark, f"{self.root}/v={old}")
+                del self._outdated[old]
+        if self._current is not None and self._current != version:
+            self._outdated[self._current] = now
+        self._current = version
 
     def _has(self, version: int) -> bool:
         log = self._commits_log()
