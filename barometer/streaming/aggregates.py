@@ -21,7 +21,6 @@ from barometer.operators.messages import (
     value_kind,
     with_fields,
 )
-from barometer.streaming.copies import first_deliveries
 from barometer.streaming.versioned import VersionedTables
 
 
@@ -29,7 +28,7 @@ def accepted_stream(envelopes: DataFrame, fields: list[str], topic: str = preset
                     dedupe: bool = True) -> DataFrame:
     """Accepted readings of a stream, copies of one message removed with streaming state."""
     if dedupe:
-        envelopes = first_deliveries(envelopes)
+        envelopes = envelopes.dropDuplicates(["partition", "offset"])
     return keep_accepted(with_fields(decoded(envelopes, topic)), ARRIVAL, fields)
 
 

@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barometer import presets, schemas
 from barometer.operators.messages import MESSAGE_ID, archive_rows
-from barometer.streaming.copies import first_deliveries
 from barometer.streaming.sinks import console_sink, csv_archive_sink
 from barometer.streaming.versioned import read_or_empty
 
@@ -47,7 +46,7 @@ def archive_stream_rows(envelopes: DataFrame, dedupe: bool = True) -> DataFrame:
     offset) using streaming state.
     """
     if dedupe:
-        envelopes = first_deliveries(envelopes)
+        envelopes = envelopes.dropDuplicates(["partition", "offset"])
     return archive_rows(envelopes)
 
 

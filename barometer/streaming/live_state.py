@@ -36,7 +36,6 @@ from barometer.operators.messages import (
     decoded,
     with_fields,
 )
-from barometer.streaming.copies import first_deliveries
 from barometer.streaming.versioned import VersionedTables
 
 LIVE_FIELDS = ["CityName", "Temperature", "Humidity", "CreationTime", "CreationDate"]
@@ -177,7 +176,7 @@ def start_live_state(envelopes: DataFrame, state: LiveState, checkpoint: str, *,
                      dedupe: bool = True, name: str | None = None):
     """Start the live-state query over a stream of envelopes; a ``LiveStateListener`` knows it by its ``name``."""
     if dedupe:
-        envelopes = first_deliveries(envelopes)
+        envelopes = envelopes.dropDuplicates(["partition", "offset"])
     w = (envelopes.writeStream.foreachBatch(state.merge_batch)
          .option("checkpointLocation", checkpoint))
     if name:
