@@ -7,9 +7,10 @@ are learned online, by a step after each small batch of predictions, with the pr
 counts. A last table refines the mixed probability by what came true at that probability before.
 
 All counts cover all training texts. They are gathered as counts of six-byte windows, from which every
-context's counts follow, and stay in a Spark table that grows with the texts. Windows after the same three bytes meet in one
-task, which holds all counts of their longer contexts; the counts of shorter ones travel with the tasks. So each
-different window is priced once. Texts are scored in parts, each joined with the costs of its different windows.
+context's counts follow. Texts are cut into parts of neighbours, and each part sends its different windows once, packed into one
+array for each bucket of contexts. A bucket holds all windows after the same three bytes, so its task knows the counts of their longer
+contexts; the counts of shorter ones travel with the tasks. The task prices its windows and returns an array of costs to each part,
+in the order in which the part finds its windows again.
 
 Beside it stands a word model: token counts with one added. The commonest words travel with the
 tasks, up to a fixed number; the others are joined.
@@ -24,10 +25,11 @@ import hashlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,9 +38,9 @@ from barometer.llm.columns import fresh, key_remainder, stored, table, utf8_buff
 ORDERS = 5
 END = 0xFF  # no byte of UTF-8
 SHARED = 2  # lengths of context whose counts travel with the tasks: 2 ** 24 windows of three bytes at most
-CACHE_BITS = 21
+MOST_BUCKETS = 1 << 16
 GATES, STEPS = 8 * (ORDERS + 1), 32
-PIECE, PART, CHUNK = 1 << 22, 1 << 24, 1 << 17
+PIECE, PART, CHUNK, ANSWERS = 1 << 22, 1 << 24, 1 << 17, 1 << 22
 COMMON_WORDS = 100_000
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
@@ -66,33 +68,61 @@ def windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
         first = last
 
 
-def own_windows(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The windows of ``windows`` that end within a text or after its last byte."""
+def keys_of(window: np.ndarray, buckets: int) -> np.ndarray:
+    """Windows as sortable keys: the bucket of the three bytes before the last, these bytes, the two before them, the last."""
+    near = window >> np.uint64(8) & np.uint64(0xFFFFFF)
+    bucket = _spread(near, 32) % np.uint64(buckets)
+    return bucket << np.uint64(48) | near << np.uint64(24) | window >> np.uint64(32) << np.uint64(8) | window & np.uint64(0xFF)
+
+
+def windows_of(keys: np.ndarray) -> np.ndarray:
+    """The windows that ``keys_of`` made ``keys`` from."""
+    early = keys >> np.uint64(8) & np.uint64(0xFFFF)
+    return early << np.uint64(32) | (keys >> np.uint64(24) & np.uint64(0xFFFFFF)) << np.uint64(8) | keys & np.uint64(0xFF)
+
+
+def summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each different key once, in order, with the sum of its times."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], np.add.reduceat(times[order], first) if len(first) else times
+
+
+def window_counts(texts: pa.Array, learn: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all windows that end within a text or after its last byte, and how often each occurs in texts to learn from."""
+    found, row = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
     for window, starts, ends in windows(texts):
-        edges = np.zeros(len(window) + 1, np.int8)
-        edges[starts] += 1
-        edges[ends] -= 1
-        yield window[np.cumsum(edges[:-1], dtype=np.int8) > 0]
+        own = learn[row : row + len(starts)]
+        row += len(starts)
+        keys = keys_of(window, buckets)
+        for chosen in (own, ~own):
+            edges = np.zeros(len(window) + 1, np.int8)
+            edges[starts[chosen]] += 1
+            edges[ends[chosen]] -= 1
+            different, times = np.unique(keys[np.cumsum(edges[:-1], dtype=np.int8) > 0], return_counts=True)
+            found.append((different, times if chosen is own else np.zeros_like(times)))
+    return summed(*map(np.concatenate, zip(*found, strict=True)))
 
 
-@dataclass
-class WindowTable:
-    """Values kept by window, one for each hash; windows whose place is taken are not kept."""
+def packed(values: np.ndarray) -> bytes:
+    """Eight-byte values with their first bytes together, then their second ones and so on, which compresses well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
 
-    keys: np.ndarray = field(default_factory=lambda: np.full(1 << CACHE_BITS, np.iinfo(np.uint64).max, np.uint64))
-    values: np.ndarray = field(default_factory=lambda: np.zeros(1 << CACHE_BITS))
 
-    def place(self, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each window, and whether the table holds it there."""
-        place = _spread(window, CACHE_BITS).astype(np.int64)
-        return place, self.keys[place] == window
+def unpacked(data: bytes) -> np.ndarray:
+    """The unsigned values that ``packed`` was given."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
-    def enter(self, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """As ``place``, after new windows have taken free places."""
-        place, _ = self.place(window)
-        free = self.keys[place] == np.iinfo(np.uint64).max
-        self.keys[place[free]] = window[free]
-        return place, self.keys[place] == window
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys, as ``packed`` differences."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    """The keys that ``packed_keys`` was given."""
+    return np.cumsum(unpacked(data), dtype=np.uint64)
 
 
 class ContextCounts:
@@ -172,43 +202,33 @@ def token_key(word: bytes) -> bytes:
     return word if len(word) <= 64 else hashlib.sha256(word).digest() + b"\0" * 33
 
 
-def counts(texts: DataFrame) -> DataFrame:
-    """How often each token and each window occurs in column ``text``: token, window, times (one of the first two is null)."""
+def token_times(texts: DataFrame) -> DataFrame:
+    """How often each token occurs in column ``text``: token, times."""
 
-    def out(token: list | None, window: np.ndarray | None, times: object) -> pa.RecordBatch:
-        size = len(times)
-        return pa.RecordBatch.from_arrays([
-            pa.nulls(size, pa.binary()) if token is None else pa.array(token, pa.binary()),
-            pa.nulls(size, pa.int64()) if window is None else pa.array(window.astype(np.int64)), pa.array(times, pa.int64())],
-            names=["token", "window", "times"])
+    def out(words: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([token_key(word) for word in words], pa.binary()), pa.array(list(words.values()), pa.int64())],
+                                          names=["token", "times"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, known = Counter(), WindowTable()
+        words = Counter()
         for batch in batches:
             for text in batch.column(0):
                 words.update((text.as_py() or "").encode().lower().split())
             words[b""] += batch.num_rows
             if len(words) > 1_000_000:
-                yield out([token_key(word) for word in words], None, list(words.values()))
+                yield out(words)
                 words.clear()
-            for window in own_windows(batch.column(0)):
-                place, held = known.place(window)
-                known.values += np.bincount(place[held], minlength=1 << CACHE_BITS)
-                new, times = np.unique(window[~held], return_counts=True)
-                place, held = known.enter(new)
-                known.values[place[held]] += times[held]
-                yield out(None, new[~held], times[~held])
-        if words:
-            yield out([token_key(word) for word in words], None, list(words.values()))
-        used = np.flatnonzero(known.values)
-        yield out(None, known.keys[used], known.values[used].astype(np.int64))
+        yield out(words)
 
-    return (texts.select("text").mapInArrow(counted, "token binary, window long, times long")
-            .groupBy("token", "window").agg(F.sum("times").alias("times")))
+    return (texts.select("text").mapInArrow(counted, "token binary, times long")
+            .groupBy("token").agg(F.sum("times").alias("times")).filter("times > 0"))
 
 
-def in_parts(texts: DataFrame, row: str, part: str) -> DataFrame:
-    """``texts`` plus ``part``, which neighbours of about ``PART`` bytes share, and the part's different windows in its first row."""
+def in_parts(texts: DataFrame, row: str, learn: str, part: str, buckets: int) -> DataFrame:
+    """``texts`` plus ``part``, which neighbours of about ``PART`` bytes share, and the part's different windows in its first row.
+
+    These are arrays of keys for each bucket, with their times in the texts where ``learn`` is true.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,70 +236,92 @@ def in_parts(texts: DataFrame, row: str, part: str) -> DataFrame:
             firsts = np.unique(bounds[:-1] // PART, return_index=True)[1].tolist()
             for first, last in zip(firsts, [*firsts[1:], batch.num_rows], strict=True):
                 own = batch.slice(first, last - first)
-                found = np.unique(np.concatenate([np.unique(window) for window in own_windows(own.column(at))])).astype(np.int64)
+                keys, times = window_counts(own.column(at), np.array(own.column(flag).to_pylist(), bool), buckets)
+                edges = [0, *(np.flatnonzero(np.diff(keys >> np.uint64(48))) + 1).tolist(), len(keys)]
+                found = [{"bucket": int(keys[start] >> np.uint64(48)), "keys": packed_keys(keys[start:end]), "times": packed(times[start:end])}
+                         for start, end in zip(edges, edges[1:], strict=False)]
                 ends = np.full(own.num_rows + 1, len(found), np.int32)
                 ends[0] = 0
                 yield pa.RecordBatch.from_arrays([*own.columns, pa.array(np.full(own.num_rows, own.column(key)[0].as_py())),
-                                                  pa.ListArray.from_arrays(pa.array(ends), pa.array(found))], names=schema.names)
+                                                  pa.ListArray.from_arrays(pa.array(ends), pa.array(found, kind))], names=schema.names)
 
-    at, key = texts.columns.index("text"), texts.columns.index(row)
-    schema = T.StructType([*texts.schema, T.StructField(part, T.LongType()), T.StructField(part + "_windows", T.ArrayType(T.LongType()))])
+    at, key, flag = (texts.columns.index(name) for name in ("text", row, learn))
+    kind = pa.struct([("bucket", pa.int32()), ("keys", pa.binary()), ("times", pa.binary())])
+    asked = T.StructType().add("bucket", "integer").add("keys", "binary").add("times", "binary")
+    schema = T.StructType([*texts.schema, T.StructField(part, T.LongType()), T.StructField(part + "_windows", T.ArrayType(asked))])
     return texts.mapInArrow(cut, schema)
 
 
-def by_context(windows_: DataFrame) -> DataFrame:
-    """Windows and times, with all windows after the same three bytes in one task and next to each other."""
-    near = F.xxhash64(F.col("window").bitwiseAND(F.lit(0xFFFFFF00)))
-    return windows_.select("window", "times", near.alias("near")).repartition("near").sortWithinPartitions("near", "window")
+def by_bucket(windows_: DataFrame, *order: str) -> DataFrame:
+    """Rows with all of one bucket in one task and next to each other."""
+    size = int(windows_.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return windows_.repartition(size, "bucket").sortWithinPartitions("bucket", *order)
+
 
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of all batches, one at a time."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
 
-def with_counts(batches: Iterator[pa.RecordBatch], short: list[ContextCounts]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """From batches of ``by_context``: windows, their times, and how often their contexts led to their last byte's bits."""
 
-    def counted(window: np.ndarray, times: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        every = [*short, *(ContextCounts(window, times, order) for order in range(SHARED + 1, ORDERS + 1))]
-        mixed = np.argsort(_spread(window, 32), kind="stable")  # learning needs neighbours that differ
-        for start in range(0, len(window), CHUNK):
-            own = mixed[start : start + CHUNK]
-            yield window[own], times[own], np.stack([order.after(window[own]) for order in every])
+def merged(windows_: DataFrame) -> DataFrame:
+    """One row for each bucket, with its different windows and their times in all parts: bucket, keys, times."""
 
-    kept, size, wanted = [], 0, CHUNK
-    for batch in batches:
-        kept.append(np.stack([column.to_numpy() for column in batch.columns]))
-        size += batch.num_rows
-        if size >= wanted:
-            rows = np.concatenate(kept, 1)
-            end = int(np.searchsorted(rows[2], rows[2, -1]))  # the last context may go on in the next batch
-            if end:
-                yield from counted(rows[0, :end].view(np.uint64), rows[1, :end])
-            kept, size = [rows[:, end:]], size - end
-            wanted = max(CHUNK, 2 * size)
-    if size:
-        rows = np.concatenate(kept, 1)
-        yield from counted(rows[0].view(np.uint64), rows[1])
-
-
-def short_contexts(windows_: DataFrame) -> list[ContextCounts]:
-    """The counts of the contexts of one byte up to ``SHARED``."""
-    short = F.col("window").bitwiseAND(F.lit((1 << 8 * (SHARED + 1)) - 1)).alias("window")
-    found = windows_.filter("times > 0").groupBy(short).agg(F.sum("times")).toArrow()
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, rows in groupby(rows_of(batches), lambda row: row[0]):
+            kept, size, wanted = [], 0, CHUNK
+            for _, keys, times in rows:
+                kept.append((unpacked_keys(keys), unpacked(times).astype(np.int64)))
+                size += len(kept[-1][0])
+                if size > wanted:  # what is held stays within twice the different windows
+                    kept = [summed(*map(np.concatenate, zip(*kept, strict=True)))]
+                    size = len(kept[0][0])
+                    wanted = max(CHUNK, 2 * size)
+            keys, times = summed(*map(np.concatenate, zip(*kept, strict=True)))
+            yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([packed_keys(keys)]), pa.array([packed(times)])],
+                                             names=["bucket", "keys", "times"])
+
+    return by_bucket(windows_.select("bucket", "keys", "times")).mapInArrow(joined, "bucket int, keys binary, times binary")
+
+
+def with_counts(window: np.ndarray, times: np.ndarray, short: list[ContextCounts]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For the windows of a whole bucket: places of some of them, and how often their contexts led to their last byte's bits."""
+    every = [*short, *(ContextCounts(window, times, order) for order in range(SHARED + 1, ORDERS + 1))]
+    mixed = np.argsort(_spread(window, 32), kind="stable")  # learning needs neighbours that differ
+    for start in range(0, len(window), CHUNK):
+        own = mixed[start : start + CHUNK]
+        yield own, np.stack([order.after(window[own]) for order in every])
+
+
+def short_contexts(buckets: DataFrame) -> list[ContextCounts]:
+    """The counts of the contexts of one byte up to ``SHARED``, from what ``merged`` returns."""
+
+    def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, times in rows_of(batches):
+            window, times = summed(windows_of(unpacked_keys(keys)) & np.uint64((1 << 8 * (SHARED + 1)) - 1), unpacked(times).astype(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(window.astype(np.int64)), pa.array(times)], names=["window", "times"])
+
+    found = (buckets.select("keys", "times").mapInArrow(shortened, "window long, times long").filter("times > 0")
+             .groupBy("window").agg(F.sum("times")).toArrow())
     window, times = found[0].to_numpy().astype(np.uint64), found[1].to_numpy()
     return [ContextCounts(window, times, order) for order in range(1, SHARED + 1)]
 
 
-def train(windows_: DataFrame, short: list[ContextCounts]) -> MixingModel:
+def train(buckets: DataFrame, short: list[ContextCounts]) -> MixingModel:
     """Learn mixing and refinement over all windows that occur in the training texts."""
     model = MixingModel()
 
     def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, own = 0, MixingModel()
-        for window, times, known in with_counts(batches, short):
-            own.learn(window, times, known)
-            rows += len(window)
+        for keys, times in rows_of(batches):
+            window, times = windows_of(unpacked_keys(keys)), unpacked(times).astype(np.int64)
+            for place, known in with_counts(window[times > 0], times[times > 0], short):
+                own.learn(window[times > 0][place], times[times > 0][place], known)
+                rows += len(place)
         yield pa.RecordBatch.from_arrays([pa.array([float(rows)]), pa.array([own.weights.ravel().tolist()]), pa.array([own.seen.ravel().tolist()])],
                                          names=["rows", "weights", "seen"])
 
-    parts = (by_context(windows_.filter("times > 0")).mapInArrow(learned, "rows double, weights array<double>, seen array<double>").filter("rows > 0")
+    parts = (buckets.select("keys", "times").mapInArrow(learned, "rows double, weights array<double>, seen array<double>").filter("rows > 0")
              .select("rows", F.posexplode(F.concat(F.transform("weights", lambda w: w * F.col("rows")), "seen")).alias("place", "value"))
              .groupBy("place").agg(F.sum("value"), F.sum("rows")).orderBy("place").toArrow())
     if len(parts):
@@ -289,31 +331,53 @@ def train(windows_: DataFrame, short: list[ContextCounts]) -> MixingModel:
     return model
 
 
-def window_costs(windows_: DataFrame, short: list[ContextCounts], model: MixingModel) -> DataFrame:
-    """The log10 probability of each window's last byte after the others: window, cost."""
-
-    def priced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for window, _, known in with_counts(batches, short):
-            yield pa.RecordBatch.from_arrays([pa.array(window.view(np.int64)), pa.array(model.costs(window, known))], names=["window", "cost"])
+def part_costs(buckets: DataFrame, asked: DataFrame, part: str, short: list[ContextCounts], model: MixingModel) -> DataFrame:
+    """The log10 probability of each asked window's last byte after the others: ``part``, bucket, costs (4-byte floats, by key).
 
-    return by_context(windows_).mapInArrow(priced, "window long, cost double")
+    ``asked`` has the columns ``part``, bucket and keys.
+    """
 
+    def out(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = (pa.int64(), pa.int32(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names=[part, "bucket", "costs"])
 
-def scored(texts: DataFrame, costs: DataFrame, part: str, common: dict[bytes, int]) -> DataFrame:
+    def priced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_keys, costs, answers, size = None, None, [], 0
+        for bucket, keys, times, asking in rows_of(batches):
+            keys = unpacked_keys(keys)
+            if asking is None:  # the bucket itself, which comes before those that ask
+                window, times, known_keys = windows_of(keys), unpacked(times).astype(np.int64), keys
+                costs = np.zeros(len(keys), np.float32)
+                for place, known in with_counts(window, times, short):
+                    costs[place] = model.costs(window[place], known)
+                continue
+            answers.append((asking, bucket, costs[np.searchsorted(known_keys, keys)].tobytes()))
+            size += len(answers[-1][2])
+            if size > ANSWERS:
+                yield out(answers)
+                answers, size = [], 0
+        if answers:
+            yield out(answers)
+
+    every = buckets.select("bucket", "keys", "times", F.lit(None).cast("long").alias(part)).union(
+        asked.select("bucket", "keys", F.lit(None).cast("binary"), part))
+    return by_bucket(every, part).mapInArrow(priced, T.StructType().add(part, "long").add("bucket", "integer").add("costs", "binary"))
+
+
+def scored(texts: DataFrame, costs: DataFrame, part: str, buckets: int, common: dict[bytes, int]) -> DataFrame:
     """``texts`` (with columns ``text`` and ``part``, which go) plus score, n_bytes, n_tokens, and of the common tokens n_known and logs; the rest in ``rare``.
 
-    ``costs`` holds the cost of each window of each part.
+    ``costs`` is what ``part_costs`` returns for the windows of these parts.
     """
     logs = {word: float(np.log10(times + 1)) for word, times in common.items()}
 
     def measured(rows: pa.Table, prices: pa.Table) -> pa.Table:
         own = rows.column("text").cast(pa.large_string()).combine_chunks()
-        window = prices.column("window").to_numpy()
-        order = np.argsort(window)
-        keys, values = window[order].view(np.uint64), prices.column("cost").to_numpy()[order]
+        keys, _ = window_counts(own, np.zeros(len(own), bool), buckets)
+        values = np.frombuffer(b"".join(prices.sort_by("bucket").column("costs").to_pylist()), np.float32).astype(float)
         score, size, facts = [], [], []
         for window, starts, ends in windows(own):
-            cost = values[np.minimum(np.searchsorted(keys, window), len(keys) - 1)]
+            cost = values[np.minimum(np.searchsorted(keys, keys_of(window, buckets)), len(keys) - 1)]
             score.append(np.add.reduceat(np.append(cost, 0.0), np.stack([starts, ends], 1).ravel())[::2])
             size.append(ends - starts - 1)
         for text in own:
@@ -333,25 +397,25 @@ def scored(texts: DataFrame, costs: DataFrame, part: str, common: dict[bytes, in
     return texts.groupBy(part).cogroup(costs.groupBy(part)).applyInArrow(measured, schema)
 
 
-def score_texts(texts: DataFrame, training: DataFrame) -> DataFrame:
-    """Score column ``text`` of ``texts`` by the texts of ``training``: the other columns and token counts, base_score and score."""
-    found = stored(counts(training), "counts")
-    tokens = found.filter("token is not null").select("token", "times")
+def score_texts(texts: DataFrame, learn: Column) -> DataFrame:
+    """Score column ``text`` of ``texts`` by those of its rows where ``learn`` is true: the other columns and token counts, base_score and score."""
+    row, flag, part = (fresh(texts, name) for name in ("row", "learn", "part"))
+    buckets = min(MOST_BUCKETS, 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    marked = texts.withColumns({row: F.monotonically_increasing_id(), flag: F.coalesce(learn, F.lit(False))})
+    parts = stored(in_parts(marked, row, flag, part, buckets), "parts")
+    asked = parts.select(part, F.explode(part + "_windows").alias("asked")).select(part, "asked.*")
+    tokens = stored(token_times(parts.filter(flag)), "tokens")
     total = tokens.agg(F.sum("times").alias("all"), F.count("*").alias("distinct")).first()
-    part = fresh(texts, "part")
-    parts = stored(in_parts(texts.withColumn("row", F.monotonically_increasing_id()), "row", part), "parts")
-    asked = parts.select(F.col(part).alias(part), F.explode(part + "_windows").alias("window"))
-    every = stored(found.filter("window is not null").select("window", "times").union(asked.select("window", F.lit(0).cast("long")))
-                   .groupBy("window").agg(F.sum("times").alias("times")), "windows")
+    every = stored(merged(asked), "windows")
     short = short_contexts(every)
-    costs = asked.join(window_costs(every, short, train(every, short)), "window")
+    costs = part_costs(every, asked, part, short, train(every, short))
     common = dict(zip(*(column.to_pylist() for column in tokens.orderBy(F.desc("times"), "token").limit(COMMON_WORDS).toArrow().columns), strict=True))
-    rows = stored(scored(parts.drop(part + "_windows"), costs, part, common), "scores")
-    rare = (rows.select("row", F.explode("rare").alias("token")).join(tokens, "token")
-            .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("times") + 1)).alias("more_logs")))
+    rows = stored(scored(parts.drop(part + "_windows", flag), costs, part, buckets, common), "scores")
+    rare = (rows.select(row, F.explode("rare").alias("token")).join(tokens, "token")
+            .groupBy(row).agg(F.count("*").alias("more"), F.sum(F.log10(F.col("times") + 1)).alias("more_logs")))
     size = (total["all"] or 0) + total["distinct"] + 1
     more = lambda name: F.coalesce(name, F.lit(0))
-    return rows.join(rare, "row", "left").select(
+    return rows.join(rare, row, "left").select(
         *[name for name in texts.columns if name != "text"], "n_tokens", (F.col("n_known") + more("more")).alias("n_known"),
         F.lit(total["all"] or 0).cast("long").alias("train_tokens"),
         (F.col("logs") + more("more_logs") - F.col("n_tokens") * float(np.log10(size))).alias("base_score"),
@@ -361,4 +425,4 @@ def score_texts(texts: DataFrame, training: DataFrame) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document by the word model and by the mixing model; a seventh of the ids is held out."""
     documents = table(spark, folder, "documents").select("doc_id", F.coalesce(key_remainder("doc_id", 7) == 2, F.lit(False)).alias("held_out"), "text")
-    return score_texts(documents, documents.filter("not held_out"))
+    return score_texts(documents, ~F.col("held_out"))
