@@ -2,7 +2,8 @@
 
 Two readings are joined. Fixed patterns find well-known shapes: a value after a word such as
 ``password``, access key ids and long runs of hex digits. A small lexer then reads assignments
-(``name = "text"``, ``name: text``, ``"name": "text"``, ``call(name="a" + other)``, ``name = ["a", "b"]``) as pairs of a name and its
+(``name = "text"``, ``name: text``, ``"name": "text"``, ``call(name="a" + other)``, ``name = ["a", "b"]``,
+``<name>text</name>``, indented text after ``name: |``) as pairs of a name and its
 literals or other names. Names carry their sensitivity back to the constants they are set
 from, so in ``k = "..."; client.password = k`` the first literal is found. A literal counts when the
 sensitivity of its name times the strength of the literal reaches a threshold.
@@ -43,14 +44,17 @@ SENSITIVE = {
 
 OPERATOR = re.compile(r"=>|:=|[=!<>:]=+|::|:(?=//)|[=:]")
 NOT_ASSIGNED = ("==", "===", "!=", "!==", "<=", ">=", "::", ":")
-LONGEST_NAME = 100
-NAME = re.compile(r"""([A-Za-z_$][\w$.-]{0,99})["']?\]?[ \t]{0,8}\Z""")
+NAME_BACKWARDS = re.compile(r"""[ \t]*+\]?+["']?+([\w$.-]*+)""")
+NAME_START, NAMED = re.compile(r"[A-Za-z_$]"), re.compile(r"[\w$.-]++\Z")
+ELEMENT = re.compile(r"<([A-Za-z_][\w.-]*+)(?:\s[^<>]*+)?+>\s*+(?=[^<\s])")
+BLOCK = re.compile(r"[ \t]*+[|>][-+0-9]*+[ \t]*+\n([ \t]++)")  # text in the more indented lines that follow
 OPEN, CLOSE = re.compile(r"[ \t]*+(?:[\[(]\s*+)*+"), re.compile(r"\s*+[\])]")
 #: What may stand in a literal, by the quote that opens it; without one, up to a space or a sign.
-INSIDE = {'"': re.compile(r"""(?:[^"\\\n]|\\.)*+"""), "'": re.compile(r"""(?:[^'\\\n]|\\.)*+"""), "": re.compile(r"""[^\s"'`,;(){}\[\]<>+&]*+""")}
+INSIDE = {'"': re.compile(r"""(?:[^"\\\n]|\\.)*+"""), "'": re.compile(r"""(?:[^'\\\n]|\\.)*+"""),
+          "`": re.compile(r"""(?:[^`\\]|\\[\s\S])*+"""), "": re.compile(r"""[^\s"'`,;(){}\[\]<>+&]*+""")}
 JOIN = re.compile(r"[ \t]*(?:\+|\.\.|&|(?=[\"']))")
 LISTED = re.compile(r"\s*+(?:\+|\.\.|&|,\s*+|(?=[\"']))\s*+")  # within brackets
-REFERENCE = re.compile(r"[A-Za-z_$][\w$]*(?:\.[A-Za-z_$][\w$]*)*\Z")
+REFERENCE = re.compile(r"[A-Za-z_$][\w$]*+(?:\.[A-Za-z_$][\w$]*+)*+\Z")
 LETTERS = re.compile(r"[^\W\d_]{2,}")
 PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 
@@ -106,28 +110,44 @@ class Operands:
 
     def _parsed(self, place: Place) -> tuple[int, int, Place | None] | None:
         at, depth = place
+        if block := self._block(at):
+            return *block, None
         opened = OPEN.match(self.text, at)
         start, depth = opened.end(), depth + opened[0].count("[") + opened[0].count("(")
-        quote = self.text[start : start + 1] if self.text.startswith(('"', "'"), start) else ""
+        quote = self.text[start : start + 1] if self.text.startswith(('"', "'", "`"), start) else ""
         start += len(quote)
         end = self.end(quote, start)
-        if not self.text.startswith(quote, end) or not quote and start == end:
-            return None
+        if not self.text.startswith(quote, end) or not quote and (start == end or self.text.startswith("(", end)):
+            return None  # not closed, nothing there, or the name of a function that is called
         after = end + len(quote)
         while depth and (closed := CLOSE.match(self.text, after)):
             after, depth = closed.end(), depth - 1
         joined = (LISTED if depth else JOIN).match(self.text, after)
         return start, end, joined and (joined.end(), depth)
 
+    def _block(self, at: int) -> tuple[int, int] | None:
+        """Start and end of the indented lines that a sign for a block of text at ``at`` announces."""
+        found = BLOCK.match(self.text, at)
+        if not found:
+            return None
+        line = self.text.rfind("\n", 0, at) + 1
+        if self.text[line:at].startswith(found[1]):  # not indented more than the name
+            return None
+        lines = re.compile(rf"[^\n]*+(?:\n++{found[1]}[^\n]*+)*+")
+        return found.end(), lines.match(self.text, found.end()).end()
+
 
 def assignments(text: str) -> Iterator[tuple[str, Place]]:
     """Each assigned name with the place after its sign."""
+    backwards = text[::-1]
     for sign in OPERATOR.finditer(text):
         if sign[0] in NOT_ASSIGNED and text.startswith("//", sign.end()) or sign[0] in NOT_ASSIGNED[:-1]:
             continue
-        name = NAME.search(text[max(0, sign.start() - 112) : sign.start()])
-        if name:
-            yield name[1], (sign.end(), 0)
+        name = NAME_BACKWARDS.match(backwards, len(text) - sign.start())[1][::-1]
+        if start := NAME_START.search(name):
+            yield name[start.start() :], (sign.end(), 0)
+    for element in ELEMENT.finditer(text):
+        yield element[1], (element.end(), 0)
 
 
 def assigned_secrets(text: str, least: float = 0.5) -> list[Span]:
@@ -144,12 +164,12 @@ def assigned_secrets(text: str, least: float = 0.5) -> list[Span]:
                 while place is not None and place not in reached and (operand := operands.read(place)):
                     start, end, after = operand
                     reached[place] = start, end, value
-                    if end - start <= LONGEST_NAME and score.get(text[start:end], 1.0) < value and REFERENCE.match(text, start, end) and text[start - 1] not in "\"'":
+                    if text[start - 1] not in "\"'`" and REFERENCE.match(text, start, end) and score.get(text[start:end], 1.0) < value:
                         score[text[start:end]] = value
                         todo.append(text[start:end])
                     place = after
     return sorted({(start, end, "literal") for start, end, value in reached.values()
-                   if (end - start > LONGEST_NAME or text[start:end] not in score) and value * strength_within(text, start, end) >= least})
+                   if not (NAMED.match(text, start, end) and text[start:end] in score) and value * strength_within(text, start, end) >= least})
 
 
 def strength_within(text: str, start: int, end: int, size: int = 256) -> float:
@@ -166,6 +186,7 @@ def secrets(text: str | None) -> list[Span]:
     spans += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
     if "=" in text or ":" in text:
         spans += [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
+    if "=" in text or ":" in text or "<" in text:
         spans += assigned_secrets(text)
     return sorted(spans, key=lambda span: (span[0], KINDS.index(span[2]), span[1]))
 
