@@ -5,19 +5,23 @@ segments: the first is the response, the rest are continuation records that name
 payloads from ``SHARED`` bytes on, one is stored and the others are revisit records of it. Archives are text
 files written by Spark, so they appear whole or not at all, and on any storage.
 
-Reading parses each file by its records' lengths. Segments are grouped by their origin, wherever they lie, put in
+Reading takes archives of any writer, compressed as a whole or record by record. It parses each file by its records' lengths and
+passes over records that hold no page, such as requests. Segments are grouped by their origin, wherever they lie, put in
 order and checked against the total length; then the chunk framing is taken off. Only segments of cut
 blocks are shuffled with their content.
 
 Defined results: null HTML is empty. A null URL is written as an empty target. Rows that repeat both id and content are
-archived each. A missing, surplus or broken segment raises an error.
+archived each. Pages that another writer archived have no page_id, only their URL. A missing, surplus or broken segment raises an error.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
-import zlib
+import io
 from collections.abc import Iterator
+from datetime import UTC, datetime
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -46,11 +50,12 @@ def response(name: str, headers: dict[str, object], payload: str, segment: int =
     for start in range(0, len(payload), CHUNK):
         chunk = payload[start : start + CHUNK]
         framed = f"{len(chunk.encode()):x}\r\n{chunk}\r\n"
-        if size and size + len(framed) > segment:
+        length = len(framed.encode())
+        if size and size + length > segment:
             blocks.append("".join(parts))
             parts, size = [], 0
         parts.append(framed)
-        size += len(framed)
+        size += length
     blocks.append("".join([*parts, "0\r\n\r\n"]))
     if len(blocks) == 1:
         yield record("response", name, headers, blocks[0])
@@ -58,29 +63,32 @@ def response(name: str, headers: dict[str, object], payload: str, segment: int =
     total = sum(len(block.encode()) for block in blocks)
     yield record("response", name, {**headers, "WARC-Segment-Number": 1}, blocks[0])
     for number, block in enumerate(blocks[1:], 2):
-        own = {"WARC-Segment-Origin-ID": f"<{name}>", "WARC-Segment-Number": number}
+        own = {"WARC-Date": headers["WARC-Date"], "WARC-Segment-Origin-ID": f"<{name}>", "WARC-Segment-Number": number}
         if number == len(blocks):
             own["WARC-Segment-Total-Length"] = total
         yield record("continuation", f"{name}:{number}", own, block)
 
 
-def records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of each record of an archive."""
-    at = 0
-    while at < len(content):
-        end = content.index(b"\r\n\r\n", at)
-        version, *lines = content[at:end].decode().split("\r\n")
-        headers = dict(line.split(": ", 1) for line in lines)
-        start, length = end + 4, int(headers["Content-Length"])
-        at = start + length + 4
-        if not version.startswith("WARC/") or content[start + length : at] != b"\r\n\r\n":
-            raise ValueError(f"broken record {headers.get('WARC-Record-ID')}")
-        yield headers, content[start : start + length]
+def records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers (names in lower case) and block of each record of an archive."""
+    while version := archive.readline():
+        headers = {}
+        while line := archive.readline().rstrip(b"\r\n"):
+            name, _, value = line.decode(errors="replace").partition(":")
+            headers[name.strip().lower()] = value.strip()
+        length = int(headers.get("content-length", -1))
+        block = archive.read(max(length, 0))
+        if not version.startswith(b"WARC/") or len(block) != length or archive.read(4) != b"\r\n\r\n":
+            raise ValueError(f"broken record {headers.get('warc-record-id')}")
+        yield headers, block
 
 
 def payload(block: bytes) -> bytes:
-    """The body of an HTTP response in chunked transfer framing."""
+    """The body of an HTTP response, without chunked transfer framing."""
     at, parts = block.index(b"\r\n\r\n") + 4, []
+    framing = [line.partition(b":")[2] for line in block[:at].lower().split(b"\r\n") if line.startswith(b"transfer-encoding:")]
+    if not any(b"chunked" in value for value in framing):
+        return block[at:]
     while True:
         end = block.index(b"\r\n", at)
         size = int(block[at:end].split(b";")[0], 16)
@@ -100,12 +108,14 @@ def write_archives(pages: DataFrame, path: str) -> None:
         "page_id", "url", "sha1", F.when(F.col("page_id") == F.col("stored"), None).otherwise(F.col("stored")).alias("stored"),
         F.when(F.col("stored").isNull() | (F.col("page_id") == F.col("stored")), F.col("html")).otherwise("").alias("html"))
 
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for page, url, sha1, stored, html in zip(*batch.columns, strict=True):
                 page, sha1, stored = page.as_py(), sha1.as_py(), stored.as_py()
-                headers = {"WARC-Target-URI": url.as_py().replace("\r", "%0D").replace("\n", "%0A"),
+                headers = {"WARC-Date": date, "WARC-Target-URI": url.as_py().replace("\r", "%0D").replace("\n", "%0A"),
                            "WARC-Payload-Digest": f"sha1:{sha1}", "Page-ID": "" if page is None else page}
                 if stored is None:
                     out += response(f"urn:page:{page}:{sha1}", headers, html.as_py())
@@ -119,7 +129,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
      .option("maxRecordsPerFile", RECORDS).text(path))
 
 
-FACTS = "origin string, page_id long, record_type string, refers_to string"
+FACTS = "origin string, page_id long, record_type string, refers_to string, url string"
 SIZES = "payload_bytes long, payload_digest string"
 
 
@@ -138,7 +148,7 @@ def _measured(block: bytes) -> tuple[int, str]:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Every archived page: page_id, size and SHA-1 of its payload as read, record_type, and refers_to (a page_id)."""
+    """Every archived page: page_id, size and SHA-1 of its payload as read, record_type, refers_to (a page_id) and url."""
     part = f"{FACTS}, {SIZES}, number long, total long, block binary"
     page = f"{FACTS}, copies long, {SIZES}"
 
@@ -146,12 +156,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch.column(0):
                 rows = []
-                for headers, block in records(zlib.decompress(content.as_py(), 31)):
-                    kind, number, key = headers["WARC-Type"], headers.get("WARC-Segment-Number"), headers.get("Page-ID")
-                    origin = headers.get("WARC-Segment-Origin-ID", headers["WARC-Record-ID"])
+                for headers, block in records(gzip.open(io.BytesIO(content.as_py()))):
+                    kind, number, key = headers["warc-type"], headers.get("warc-segment-number"), headers.get("page-id")
+                    if kind not in ("response", "revisit", "continuation"):
+                        continue
+                    origin = headers.get("warc-segment-origin-id", headers["warc-record-id"])
                     size = _measured(block) if kind == "response" and not number else (None, None)
-                    rows.append((origin, int(key) if key else None, None if kind == "continuation" else kind, headers.get("WARC-Refers-To"),
-                                 *size, int(number or 1), int(headers.get("WARC-Segment-Total-Length", 0)) or None, block if number else None))
+                    rows.append((origin, int(key) if key else None, None if kind == "continuation" else kind, headers.get("warc-refers-to"),
+                                 headers.get("warc-target-uri"), *size, int(number or 1), int(headers.get("warc-segment-total-length", 0)) or None,
+                                 block if number else None))
                 yield _batch(rows, part)
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +181,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             yield _batch(rows, page)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
-    most = [F.max(name).alias(name) for name in ("page_id", "record_type", "refers_to")]
+    most = [F.max(name).alias(name) for name in ("page_id", "record_type", "refers_to", "url")]
     segments = F.collect_list(F.when(F.col("block").isNotNull(), F.struct("number", "block"))).alias("segments")
     pages = stored(files.mapInArrow(parsed, part).groupBy("origin").agg(
         *most, F.count("record_type").alias("copies"), F.max("payload_bytes").alias("payload_bytes"),
@@ -177,7 +190,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         F.col("origin").alias("refers_to"), F.col("page_id").alias("original"), F.col("payload_bytes").alias("bytes"), F.col("payload_digest").alias("sha1"))
     return (pages.join(originals, "refers_to", "left").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select("page_id", F.coalesce("payload_bytes", "bytes").alias("payload_bytes"), F.coalesce("payload_digest", "sha1").alias("payload_digest"),
-                    "record_type", F.col("original").alias("refers_to")))
+                    "record_type", F.col("original").alias("refers_to"), "url"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

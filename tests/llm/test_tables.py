@@ -1,6 +1,8 @@
 """Vector search, URL verdicts, archives and the whole pipeline."""
 
+import gzip
 import hashlib
+import io
 import math
 
 import pytest
@@ -53,7 +55,7 @@ def test_archives_give_back_every_page(spark, tmp_path):
     rows = [(page, f"http://a/{page}\r\nX: y" if page != 5 else None, text) for page, text in html.items()] + [(3, "http://a/3", "short")]
     path = str(tmp_path / "archives")
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
-    got = sorted(tuple("" if value is None else value for value in row) for row in warc.read_archives(spark, path).collect())
+    got = sorted(tuple("" if value is None else value for value in row) for row in warc.read_archives(spark, path).drop("url").collect())
     want = []
     for page, _, text in rows:
         body, first = (text or "").encode(), {1: 7, 2: 7, 6: 8}.get(page, "")
@@ -63,7 +65,19 @@ def test_archives_give_back_every_page(spark, tmp_path):
 
 def test_broken_archives_are_reported():
     with pytest.raises(ValueError, match="broken record"):
-        list(warc.records(b"WARC/1.1\r\nContent-Length: 1\r\n\r\nabcdefg"))
+        list(warc.records(io.BytesIO(b"WARC/1.1\r\nContent-Length: 1\r\n\r\nabcdefg")))
+
+
+def test_archives_of_other_writers_are_read_whole(spark, tmp_path):
+    """Made-up records, each compressed on its own, with header names in lower case."""
+    page = "HTTP/1.1 200 OK\r\ncontent-length: {}\r\n\r\n{}"
+    blocks = [("warcinfo", "software: x")] + [("request", "GET / HTTP/1.1\r\n\r\n"), ("response", page.format(5, "a\r\n\r\n")),
+                                              ("response", "HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n3\r\nabc\r\n0\r\n\r\n")]
+    members = [gzip.compress(f"WARC/1.0\r\nwarc-type: {kind}\r\nwarc-record-id: <urn:{k}>\r\nwarc-target-uri:http://a/{k}\r\n"
+                             f"content-length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode()) for k, (kind, block) in enumerate(blocks)]
+    (tmp_path / "other.warc.gz").write_bytes(b"".join(members))
+    got = {row.url: (row.page_id, row.payload_bytes, row.payload_digest) for row in warc.read_archives(spark, str(tmp_path)).collect()}
+    assert got == {"http://a/2": (None, 5, hashlib.sha1(b"a\r\n\r\n").hexdigest()), "http://a/3": (None, 3, hashlib.sha1(b"abc").hexdigest())}
 
 
 def test_archives_of_no_pages(spark, tmp_path):
