@@ -32,7 +32,9 @@ UNRELATED = BUCKETS * 13 // 8
 
 def digest(data: np.ndarray) -> str:
     """Digest of one text's UTF-8 bytes: 2 + 128 hex digits."""
-    counts = np.zeros(BUCKETS, np.int64)
+    size_of_text, counts = len(data), np.zeros(BUCKETS, np.int64)
+    if 0 < size_of_text < 4:  # one window all the same
+        data = np.pad(data, (0, 4 - size_of_text))
     for start in range(0, max(0, len(data) - 3), PIECE):
         part = data[start : start + PIECE + 3].astype(np.uint32)
         size = len(part) - 3
@@ -47,7 +49,7 @@ def digest(data: np.ndarray) -> str:
     quartiles = ordered[[BUCKETS // 4 - 1, BUCKETS // 2 - 1, 3 * BUCKETS // 4 - 1]]
     level = (counts[:, None] > quartiles).sum(1).reshape(-1, 4)
     body = (level @ (64, 16, 4, 1)).astype(np.uint8).tobytes()
-    return (bytes([min(255, int(10 * np.log(len(data) + 1)))]) + body).hex()
+    return (bytes([min(255, int(10 * np.log(size_of_text + 1)))]) + body).hex()
 
 
 def digested(texts: DataFrame, columns: dict[str, str]) -> DataFrame:
