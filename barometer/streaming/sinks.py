@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barometer import presets
@@ -37,9 +38,28 @@ def write_topic(messages: DataFrame, target: str, topic: str = presets.TOPIC, tr
     TopicLog(messages.sparkSession, target).publish(messages, run or uuid.uuid4().hex, topic)
 
 
+def leading_rows(batch: DataFrame, rows: int) -> DataFrame:
+    """The first ``rows`` rows of each partition.
+
+    Every partition is still read to its end, as a stream's state is saved only then; a limit would stop early.
+    """
+    return batch.where(F.monotonically_increasing_id() % (1 << 33) < rows)
+
+
+def print_batch(batch: DataFrame, batch_id: int, rows: int = 20) -> None:
+    """Print the first rows of a micro-batch, whole cells; the driver gets little more than these."""
+    line = "-" * 43
+    first = batch.sparkSession.createDataFrame(leading_rows(batch, rows + 1).toArrow(), batch.schema)
+    print(f"{line}\nBatch: {batch_id}\n{line}")
+    first.show(rows, truncate=False)
+
+
 def console_sink(rows: DataFrame, trigger_seconds: int | None = 10) -> DataStreamWriter:
-    """Print each micro-batch without truncating cells."""
-    w = rows.writeStream.format("console").option("truncate", "false").outputMode("append")
+    """Print each micro-batch without truncating cells.
+
+    Spark's own console format prints the same rows, but sends the whole micro-batch to the driver first.
+    """
+    w = rows.writeStream.foreachBatch(print_batch).outputMode("append")
     return w.trigger(processingTime=f"{trigger_seconds} seconds") if trigger_seconds else w
 
 

@@ -18,6 +18,8 @@ from barometer.sources.tables import read_topic
 from barometer.sources.topic import topic_stream
 from barometer.streaming.archive_job import ArchiveLayout, await_all, read_archive_folder, read_ledger, start_archive_job
 from barometer.streaming.live_state import LiveState, start_live_state
+from barometer.streaming.runner import run_available
+from barometer.streaming.sinks import console_sink, leading_rows
 from tests import brute_force as ref
 
 
@@ -144,3 +146,16 @@ def test_a_topic_stored_as_a_directory_streams_like_a_file(spark, small, tmp_pat
     for query in (streams.stream_city_counts, streams.archive_stream):
         want, got = (sorted(map(repr, query(spark, folder).collect())) for folder in (small, str(tmp_path)))
         assert got == want and got
+
+
+def test_the_console_prints_each_micro_batch_from_its_first_rows(spark, tmp_path, capsys):
+    """Whole cells of 20 rows a batch; the other rows stay off the driver, but are known as seen in the next batch."""
+    folder, long_text = str(tmp_path / "rows"), "x" * 100
+    for last in (5000, 5003):  # the second file repeats all rows of the first
+        spark.range(last).withColumn("text", F.lit(long_text)).coalesce(1).write.mode("append").parquet(folder)
+        rows = spark.readStream.schema("id long, text string").parquet(folder).dropDuplicates(["id"])
+        run_available(console_sink(rows, None).option("checkpointLocation", str(tmp_path / "checkpoint")))
+    first, second = capsys.readouterr().out.split("Batch: 1")
+    assert "Batch: 0" in first and first.count(long_text) == 20 and "only showing top 20 rows" in first
+    assert second.count(long_text) == 3 and all(str(k) in second for k in (5000, 5001, 5002))
+    assert leading_rows(spark.range(0, 5000, 1, 4), 21).count() == 4 * 21
