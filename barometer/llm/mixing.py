@@ -40,7 +40,7 @@ END = 0xFF  # no byte of UTF-8
 SHARED = 2  # lengths of context whose counts travel with the tasks: 2 ** 24 windows of three bytes at most
 MOST_BUCKETS = 1 << 16
 GATES, STEPS = 8 * (ORDERS + 1), 32
-PIECE, PART, CHUNK, ANSWERS = 1 << 22, 1 << 24, 1 << 17, 1 << 22
+PIECE, PART, CHUNK, ANSWERS = 1 << 19, 1 << 24, 1 << 17, 1 << 22
 COMMON_WORDS = 100_000
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
@@ -89,20 +89,36 @@ def summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[first], np.add.reduceat(times[order], first) if len(first) else times
 
 
+def summed_all(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """``summed`` over many arrays of keys and times, holding little more than twice the different keys."""
+    kept, size, wanted = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0, CHUNK
+    for keys, times in found:
+        kept.append((keys, times))
+        size += len(keys)
+        if size > wanted:
+            kept = [summed(*map(np.concatenate, zip(*kept, strict=True)))]
+            size = len(kept[0][0])
+            wanted = max(CHUNK, 2 * size)
+    return summed(*map(np.concatenate, zip(*kept, strict=True)))
+
+
 def window_counts(texts: pa.Array, learn: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The keys of all windows that end within a text or after its last byte, and how often each occurs in texts to learn from."""
-    found, row = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
-    for window, starts, ends in windows(texts):
-        own = learn[row : row + len(starts)]
-        row += len(starts)
-        keys = keys_of(window, buckets)
-        for chosen in (own, ~own):
-            edges = np.zeros(len(window) + 1, np.int8)
-            edges[starts[chosen]] += 1
-            edges[ends[chosen]] -= 1
-            different, times = np.unique(keys[np.cumsum(edges[:-1], dtype=np.int8) > 0], return_counts=True)
-            found.append((different, times if chosen is own else np.zeros_like(times)))
-    return summed(*map(np.concatenate, zip(*found, strict=True)))
+
+    def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        row = 0
+        for window, starts, ends in windows(texts):
+            own = learn[row : row + len(starts)]
+            row += len(starts)
+            keys = keys_of(window, buckets)
+            for chosen in (own, ~own):
+                edges = np.zeros(len(window) + 1, np.int8)
+                edges[starts[chosen]] += 1
+                edges[ends[chosen]] -= 1
+                different, times = np.unique(keys[np.cumsum(edges[:-1], dtype=np.int8) > 0], return_counts=True)
+                yield different, times if chosen is own else np.zeros_like(times)
+
+    return summed_all(found())
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -269,15 +285,7 @@ def merged(windows_: DataFrame) -> DataFrame:
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, rows in groupby(rows_of(batches), lambda row: row[0]):
-            kept, size, wanted = [], 0, CHUNK
-            for _, keys, times in rows:
-                kept.append((unpacked_keys(keys), unpacked(times).astype(np.int64)))
-                size += len(kept[-1][0])
-                if size > wanted:  # what is held stays within twice the different windows
-                    kept = [summed(*map(np.concatenate, zip(*kept, strict=True)))]
-                    size = len(kept[0][0])
-                    wanted = max(CHUNK, 2 * size)
-            keys, times = summed(*map(np.concatenate, zip(*kept, strict=True)))
+            keys, times = summed_all((unpacked_keys(keys), unpacked(times).astype(np.int64)) for _, keys, times in rows)
             yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([packed_keys(keys)]), pa.array([packed(times)])],
                                              names=["bucket", "keys", "times"])
 
